@@ -99,3 +99,29 @@ def read_period(spark: SparkSession, table: str, period: str, value: int,
                 schema: T.StructType) -> DataFrame:
     """Read exactly one stored period; only that folder is listed and scanned."""
     return read_periods(spark, table, period, schema, [value])
+
+
+# ------------------------------------------------------------ versioned tables
+# A table that is merged into (upserts) is stored as ``<table>/v=<n>/`` folders.
+# A merge reads the latest complete version and writes the next one, so no job
+# reads and overwrites the same files, and a stopped merge leaves the previous
+# version in force.
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    have = stored_periods(spark, table, "v")
+    return have[-1] if have else None
+
+
+def read_latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    v = latest_version(spark, table)
+    if v is None:
+        return None
+    return spark.read.schema(schema).parquet(period_folder(table, "v", v))
+
+
+def write_version(df: DataFrame, table: str) -> int:
+    """Write ``df`` as the next version of ``table``; returns its number."""
+    spark = df.sparkSession
+    v = (latest_version(spark, table) or 0) + 1
+    df.write.mode("overwrite").parquet(period_folder(table, "v", v))
+    return v
