@@ -60,13 +60,15 @@ def write_periods(df: DataFrame, table: str, period: str, periods: Iterable[int]
     """Replace the given periods of ``table`` with the rows of ``df``.
 
     One Spark job writes every period (dynamic partition overwrite, so other
-    periods are untouched); each period folder is then marked complete.
+    periods are untouched); each period folder is then marked complete.  The
+    rebalance hint lets adaptive execution size the write tasks per period:
+    small periods become one file, large ones are split across tasks.
     ``periods`` names the range the caller computed, so periods are marked
     even when they hold no rows.
     """
     spark = df.sparkSession
     wanted = sorted(set(int(p) for p in periods))
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", period).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(period)
        .parquet(table))
