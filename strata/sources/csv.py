@@ -24,6 +24,9 @@ CSV_OPTIONS = {
 }
 
 
+READ_NULL_SENTINEL = "\u0000"
+
+
 def export_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as a CSV folder, replacing it.  Arrays and structs must be
     rendered as text first (CSV has no nested values)."""
@@ -39,9 +42,11 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     unparsable value stops the job (FAILFAST)."""
     reader = spark.read.schema(schema).option("mode", "FAILFAST").option("enforceSchema", "false")
     for key, value in CSV_OPTIONS.items():
-        if key != "emptyValue":
+        if key not in ("emptyValue", "nullValue"):
             reader = reader.option(key, value)
-    return reader.csv(folder)
+    # The parser turns an unquoted empty field into ``nullValue`` and a quoted
+    # empty field into ``emptyValue``; a NUL sentinel keeps the two apart.
+    return reader.option("nullValue", READ_NULL_SENTINEL).option("emptyValue", "").csv(folder)
 
 
 def load_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
