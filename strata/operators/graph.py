@@ -7,9 +7,9 @@ membership edges, so a group with a huge membership costs one aggregation
 over its edges rather than the square of its size.
 
 Both algorithms iterate until nothing changes (no iteration cap, so results
-are exact).  Each round's state is written with a reliable ``checkpoint()``
-to the session's checkpoint directory, which cuts the lineage and lets a
-lost executor recompute only the current round.
+are exact).  Each round's state is written as a table under the session's
+checkpoint directory, which cuts the lineage and lets a lost executor
+recompute only the current round.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.store import materialize
+
 
 def memberships(df: DataFrame, entity: str, group: str) -> DataFrame:
     """Distinct (entity, group) edges without NULLs."""
@@ -32,15 +34,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     loop ends when a round changes no label.  ``edges`` has columns (v, g);
     ``vertices`` has v (vertices without edges keep their own id).
     """
-    edges = edges.checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
+    edges = materialize(edges)
+    labels = materialize(vertices.select("v", F.col("v").alias("label")).distinct())
     while True:
         group_min = edges.join(labels, "v").groupBy("g").agg(F.min("label").alias("label"))
         member_min = edges.join(group_min, "g").groupBy("v").agg(F.min("label").alias("cand"))
-        nxt = (labels.join(member_min, "v", "left")
-                     .select("v", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                             (F.col("cand") < F.col("label")).alias("_changed")))
-        nxt = nxt.checkpoint()
+        nxt = materialize(
+            labels.join(member_min, "v", "left")
+                  .select("v", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
+                          F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_changed")))
         changed = nxt.where(F.col("_changed")).limit(1).count()
         labels = nxt.select("v", "label")
         if changed == 0:
@@ -52,25 +54,25 @@ def bfs_hops(edges: DataFrame, source) -> DataFrame:
     entity-to-entity links (shared groups) on a path, 0 for the source.
 
     A frontier expands to its groups not yet used, then to their members not
-    yet reached; visited sets are checkpointed each round.
+    yet reached; the visited sets are materialised each round.
     """
-    edges = edges.checkpoint()
+    edges = materialize(edges)
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0)], "v string, hops int")
     frontier = reached.select("v")
     used_groups = spark.createDataFrame([], "g string")
     hops = 0
     while True:
-        groups = edges.join(frontier, "v", "left_semi").select("g").distinct() \
-                      .join(used_groups, "g", "left_anti").checkpoint()
+        groups = materialize(edges.join(frontier, "v", "left_semi").select("g").distinct()
+                             .join(used_groups, "g", "left_anti"))
         if groups.limit(1).count() == 0:
             break
         hops += 1
-        members = edges.join(groups, "g", "left_semi").select("v").distinct() \
-                       .join(reached, "v", "left_anti").checkpoint()
+        members = materialize(edges.join(groups, "g", "left_semi").select("v").distinct()
+                              .join(reached, "v", "left_anti"))
         if members.limit(1).count() == 0:
             break
-        reached = reached.unionByName(members.withColumn("hops", F.lit(hops))).checkpoint()
-        used_groups = used_groups.unionByName(groups).checkpoint()
+        reached = materialize(reached.unionByName(members.withColumn("hops", F.lit(hops))))
+        used_groups = materialize(used_groups.unionByName(groups))
         frontier = members
     return reached

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.store import materialize
+
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column,
                    values: dict[str, Column], position: str = "pos") -> DataFrame:
@@ -38,8 +40,16 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     local = data.withColumn("_lpos", F.row_number().over(local_w))
     for name in values:
         local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local_run))
-    totals = data.groupBy(*keys, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in values])
+    # Both the chunk totals and the final join read the windowed rows, so they
+    # are written once to the checkpoint folder: the input and the window are
+    # computed once instead of once per branch, and the lineage is cut.
+    local = materialize(local)
+    # Chunk totals come from the windowed rows (last position and running sum
+    # of each chunk), so they reuse the window's (entity, chunk) partitioning
+    # instead of scanning and shuffling the input a second time.
+    totals = local.groupBy(*keys, "_chunk").agg(
+        F.max("_lpos").alias("_n"),
+        *[F.max_by(f"_l_{name}", "_lpos").alias(f"_s_{name}") for name in values])
     chunk_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "_chunk",

@@ -9,6 +9,7 @@ replaces it: writes are Spark overwrites of whole period folders.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,3 +128,15 @@ def write_version(df: DataFrame, table: str) -> int:
     v = (latest_version(spark, table) or 0) + 1
     df.write.mode("overwrite").parquet(period_folder(table, "v", v))
     return v
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers: write it as Parquet under the
+    session's checkpoint folder (shared on a cluster) and read it back.  Like
+    a checkpoint, this cuts the lineage, but the files are columnar."""
+    from strata.session import checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/strata-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
