@@ -1,5 +1,5 @@
 """Probability models on Spark ML: a logistic regression over assembled,
-standardised features, and the log-loss used to judge it."""
+standardised features, and the log-loss used to evaluate it."""
 
 from __future__ import annotations
 
