@@ -630,3 +630,16 @@ FROM (SELECT actor, actorid, film, year, votes, filmid, rating, ingested_at, cou
 GROUP BY actorid, filmid
 HAVING sum(n) > 1 OR actorid IS NULL OR filmid IS NULL
 """
+
+
+def actor_history_as_ingested(spark: SparkSession, source_dir: str,
+                              cutoff: dt.datetime = AS_INGESTED_CUTOFF) -> DataFrame:
+    """The type 2 actor history as known at ``cutoff``: only credits delivered
+    before it, versions up to the cutoff's year minus one.  Comparing it with
+    a later cutoff shows which versions late credits restated."""
+    facts = credits(spark, source_dir).where(F.col("ingested_at") < F.lit(cutoff))
+    return history_as_of(facts, cutoff.year - 1)
+
+
+ACTOR_HISTORY_AS_INGESTED_SQL = SCD_SQL_TEMPLATE.format(
+    snapshots=ACTOR_CUMULATIVE_AS_INGESTED_SQL, as_of=AS_INGESTED_CUTOFF.year - 1)

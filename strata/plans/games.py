@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from strata.functions.text import normalize_spacing, unicode_nfc
 from strata.operators.dedup import broadcast_if_small, latest_per_key
 from strata.operators.levels import multi_level_aggregate, top_at_level
+from strata.operators.scd import ScdSpec, collapse_runs
 from strata.operators.sequences import (
     island_lengths,
     longest_per_key,
@@ -921,3 +922,40 @@ FROM players WHERE current_season NOT BETWEEN 1996 AND 2022 GROUP BY ALL
 UNION ALL SELECT 'actor_films', 'rating', CAST(rating AS VARCHAR), count(*)
 FROM actor_films WHERE rating NOT BETWEEN 0 AND 10 GROUP BY ALL
 """
+
+
+# ------------------------------------------------------------ team record history
+
+TEAM_RECORD = ScdSpec(keys=("team_id",), tracked=("record",), label=None,
+                      start="start_season", end="end_season", snapshot="current_season")
+
+
+def record_history(games: DataFrame) -> DataFrame:
+    """Type 2 history of each team's season record class: 'winning' (won more
+    than half its decided games), 'even' or 'losing'.  Seasons without games
+    are bridged; a version is a run of seasons with the same class."""
+    st = standings(games)
+    cls = (F.when(F.col("wins") * 2 > F.col("games"), "winning")
+            .when(F.col("wins") * 2 == F.col("games"), "even").otherwise("losing"))
+    seg = st.select("team_id", cls.alias("record"), F.col("season").alias("start_season"),
+                    F.col("season").alias("end_season"))
+    last = st.agg(F.max("season")).first()[0]
+    return collapse_runs(seg, TEAM_RECORD, last if last is not None else 0).select(
+        "team_id", "record", "start_season", "end_season", "current_season")
+
+
+def team_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return record_history(games_df(spark, source_dir))
+
+
+TEAM_RECORD_HISTORY_SQL = _with(SIDES_SQL + """,
+st AS (SELECT season, team_id, CASE WHEN 2 * count(*) FILTER (WHERE won) > count(*) THEN 'winning'
+                                   WHEN 2 * count(*) FILTER (WHERE won) = count(*) THEN 'even' ELSE 'losing' END AS record
+       FROM sides GROUP BY season, team_id),
+f AS (SELECT *, CASE WHEN lag(season) OVER w IS NULL OR record IS DISTINCT FROM lag(record) OVER w THEN 1 ELSE 0 END AS ch
+      FROM st WINDOW w AS (PARTITION BY team_id ORDER BY season)),
+r AS (SELECT *, sum(ch) OVER (PARTITION BY team_id ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS run FROM f)""", """
+SELECT team_id, record, CAST(min(season) AS INTEGER) AS start_season, CAST(max(season) AS INTEGER) AS end_season,
+       CAST((SELECT max(season) FROM st) AS INTEGER) AS current_season
+FROM r GROUP BY team_id, run, record""")
