@@ -136,4 +136,5 @@ def cumulate_step(previous: DataFrame, facts: DataFrame, period_value: int,
 
 def history_text(items: Column, fields: Sequence[str]) -> Column:
     """An item array rendered as JSON text (NULL fields as JSON null)."""
-    return F.to_json(F.transform(items, lambda s: F.struct(*[s[f].alias(f) for f in fields])))
+    return F.to_json(F.transform(items, lambda s: F.struct(*[s[f].alias(f) for f in fields])),
+                     {"ignoreNullFields": "false"})

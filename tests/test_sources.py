@@ -40,3 +40,27 @@ def test_period_scan_pushes_the_filter(spark, data_root):
     df = scan_period(spark, os.path.join(data_root, "sf0.001"), "actor_films", "year", value=2000)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2000)]" in plan
+
+
+def test_snapshot_export_round_trips_films(spark, data_root):
+    """The exported JSON parses back to the snapshot's film arrays, NULLs included."""
+    from pyspark.sql import functions as F
+
+    from strata.plans import films
+    from strata.sources.schemas import FILMS
+
+    src = os.path.join(data_root, "odd")
+    exported = films.actor_snapshot_csv_export(spark, src)
+    snap = films.snapshots(films.credits(spark, src)).where(F.col("current_year") == 2021)
+    parsed = exported.select("actorid", F.from_json("films_json", FILMS).alias("films"))
+    assert sorted(parsed.collect()) == sorted(snap.select("actorid", "films").collect())
+    assert exported.where(F.col("films_json").contains('"rating":null')).count() > 0
+
+
+def test_tracking_export_writes_null_text(spark, data_root):
+    from strata.plans import players
+
+    out = players.player_tracking_csv_export(spark, os.path.join(data_root, "odd"))
+    values = {r.years_active_json for r in out.collect()}
+    assert "null" in values or all(v.startswith("[") for v in values)
+    assert all(v == "null" or (v.startswith("[") and v.endswith("]")) for v in values)
