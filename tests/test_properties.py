@@ -108,3 +108,27 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     b = films.history_as_of(shuffled, 2021).collect()
     assert sorted(a, key=KEY) == sorted(b, key=KEY)
     random.seed(1)
+
+
+def test_actor_yearly_run_from_stored_years(spark, data_root, scratch):
+    """Two yearly runs after backfills through 2019 give the 2021 history
+    (names aside); a rerun changes nothing and never touches earlier years."""
+    src = os.path.join(scratch, "data")
+    os.makedirs(src)
+    shutil.copy(os.path.join(data_root, "sf0.001", "actor_films.parquet"), src)
+    films.store_snapshots(spark, src, 1970, 2019)
+    films.store_history(spark, src, 2019)
+    atable = films.actors_table(spark, src)
+    before = sorted(store.read_period(spark, atable, "current_year", 2019, films.ACTORS).collect(), key=KEY)
+    films.actor_yearly_run(spark, src, 2020)
+    out = sorted(films.actor_yearly_run(spark, src, 2021).collect(), key=KEY)
+    cols = ["actorid", "quality_class", "is_active", "start_year", "end_year", "current_year"]
+    back = films.history_as_of(films.credits(spark, src), 2021).select(*cols)
+    assert sorted((tuple(r[c] for c in cols) for r in out), key=KEY) == sorted(map(tuple, back.collect()), key=KEY)
+    again = films.actor_yearly_run(spark, src, 2021)
+    assert sorted(again.collect(), key=KEY) == out
+    after = sorted(store.read_period(spark, atable, "current_year", 2019, films.ACTORS).collect(), key=KEY)
+    assert before == after
+    snap = store.read_period(spark, atable, "current_year", 2021, films.ACTORS)
+    want = films.snapshots(films.credits(spark, src)).where(F.col("current_year") == 2021)
+    assert sorted(snap.collect(), key=KEY) == sorted(want.select(*snap.columns).collect(), key=KEY)
