@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,12 @@ def top_at_level(levels: DataFrame, level: int, metric: str, ties: Sequence[Colu
     """
     rows = levels.where((F.col("grouping_id") == level) & F.col(metric).isNotNull())
     return rows.orderBy(F.col(metric).desc(), *ties).limit(k).select(*columns)
+
+
+def credit_once(df: DataFrame, group: Sequence[str], order: Sequence[Column], measure: str, out: str) -> DataFrame:
+    """Copy ``measure`` to ``out`` on the first row of each group under
+    ``order`` and 0 on the others, so a sum over any grain counts each
+    group's value once (a team's win once per game).  The window holds one
+    group, such as one team's roster in one game."""
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(out, F.when(F.row_number().over(w) == 1, F.col(measure)).otherwise(F.lit(0)).cast("int"))

@@ -164,3 +164,46 @@ def expand_versions(history: DataFrame, spec: ScdSpec = ACTOR_HISTORY, period: s
     """One row per entity and period covered by a version (exact point lookups
     then become equi-joins on (keys, period) instead of range joins)."""
     return history.withColumn(period, F.explode(F.sequence(F.col(spec.start), F.col(spec.end))))
+
+
+def _branch_columns(spec: ScdSpec) -> list[str]:
+    return [*spec.keys] + ([spec.label] if spec.label else []) + [*spec.tracked, spec.start, spec.end]
+
+
+def scd2_unchanged(open_versions: DataFrame, incoming: DataFrame, period_value: int,
+                   spec: ScdSpec = ACTOR_HISTORY) -> DataFrame:
+    """Open versions whose entity arrives unchanged, extended to ``period_value``
+    (labelled with the incoming name).  One branch of :func:`scd2_incremental`."""
+    t = incoming.select(*spec.keys, *[F.col(c).alias(f"_t_{c}") for c in spec.tracked],
+                        *([F.col(spec.label).alias("_t_label")] if spec.label else []))
+    j = open_versions.join(t, list(spec.keys), "inner")
+    same = ~differs([F.col(c) for c in spec.tracked], [F.col(f"_t_{c}") for c in spec.tracked])
+    out = j.where(same).withColumn(spec.end, F.lit(period_value).cast("int"))
+    if spec.label:
+        out = out.withColumn(spec.label, F.col("_t_label"))
+    return out.select(*_branch_columns(spec))
+
+
+def scd2_changed(open_versions: DataFrame, incoming: DataFrame, period_value: int,
+                 spec: ScdSpec = ACTOR_HISTORY) -> DataFrame:
+    """Entities whose tracked values changed: the old version as it stood
+    (with the incoming name) and a new ``[period, period]`` version."""
+    t = incoming.select(*spec.keys, F.struct(*[c for c in _branch_columns(spec)
+                                               if c not in spec.keys and c not in (spec.start, spec.end)]).alias("t"))
+    j = open_versions.join(t, list(spec.keys), "inner")
+    changed = differs([F.col(c) for c in spec.tracked], [F.col(f"t.{c}") for c in spec.tracked])
+    old_fields = [F.col(f"t.{spec.label}").alias(spec.label)] if spec.label else []
+    old = F.struct(*old_fields, *[F.col(c).alias(c) for c in spec.tracked],
+                   F.col(spec.start).alias(spec.start), F.col(spec.end).alias(spec.end))
+    new = F.struct(*([F.col(f"t.{spec.label}").alias(spec.label)] if spec.label else []),
+                   *[F.col(f"t.{c}").alias(c) for c in spec.tracked],
+                   F.lit(period_value).cast("int").alias(spec.start), F.lit(period_value).cast("int").alias(spec.end))
+    return j.where(changed).select(*spec.keys, F.inline(F.array(old, new))).select(*_branch_columns(spec))
+
+
+def scd2_new(open_versions: DataFrame, incoming: DataFrame, period_value: int,
+             spec: ScdSpec = ACTOR_HISTORY) -> DataFrame:
+    """Entities with no open version open ``[period, period]`` (anti-join)."""
+    j = incoming.join(open_versions.select(*spec.keys), list(spec.keys), "left_anti")
+    return (j.withColumn(spec.start, F.lit(period_value).cast("int"))
+             .withColumn(spec.end, F.lit(period_value).cast("int")).select(*_branch_columns(spec)))

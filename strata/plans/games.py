@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from strata.functions.text import normalize_spacing, unicode_nfc
 from strata.operators.dedup import broadcast_if_small, latest_per_key
-from strata.operators.levels import multi_level_aggregate, top_at_level
+from strata.operators.levels import credit_once, multi_level_aggregate, top_at_level
 from strata.operators.scd import ScdSpec, collapse_runs
 from strata.operators.sequences import (
     island_lengths,
@@ -200,10 +200,9 @@ def enrich(details: DataFrame, games: DataFrame, teams: DataFrame, wins: str = "
     rows = distinct_details(details).join(g, ["game_id"], "left").join(names, ["team_id"], "left")
     rows = rows.withColumn("player_wins", team_won(F.col("team_id"), F.col("home_team_id"),
                                                    F.col("visitor_team_id"), F.col("home_team_wins"), wins))
-    w = Window.partitionBy("game_id", "team_id").orderBy(
-        F.col("player_id").asc_nulls_first(), F.col("player_name").asc_nulls_first(), F.col("pts").asc_nulls_first())
-    rows = rows.withColumn("team_win", F.when(F.row_number().over(w) == 1, F.col("player_wins"))
-                           .otherwise(0).cast("int"))
+    order = [F.col("player_id").asc_nulls_first(), F.col("player_name").asc_nulls_first(),
+             F.col("pts").asc_nulls_first()]
+    rows = credit_once(rows, ["game_id", "team_id"], order, "player_wins", "team_win")
     return rows.select("game_id", "player_id", "player_name", "team_id", "team_name", "season", "pts",
                        "player_wins", "team_win")
 

@@ -220,3 +220,20 @@ def test_islands_and_streaks(spark):
     assert got == {10: 2, 11: 0, 20: 3}
     got = {r.player_id: r.streak_length for r in games.longest_streaks(isl, count_breaker=True).collect()}
     assert got == {10: 3, 11: 1, 20: 3}
+
+
+def test_increment_is_closed_plus_three_branches(spark, data_root):
+    import os
+
+    from strata.operators.scd import scd2_changed, scd2_new, scd2_split, scd2_unchanged
+
+    facts = films.credits(spark, os.path.join(data_root, "odd"))
+    hist = films.history_as_of(facts, 2020)
+    incoming = films.snapshot_of(facts, 2021).select("actorid", "actor", "quality_class", "is_active")
+    fused = scd2_incremental(hist, incoming, 2021).drop("current_year")
+    open_v, closed = scd2_split(hist, 2020)
+    cols = fused.columns
+    parts = (closed.select(*cols).unionByName(scd2_unchanged(open_v, incoming, 2021))
+             .unionByName(scd2_changed(open_v, incoming, 2021)).unionByName(scd2_new(open_v, incoming, 2021)))
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    assert sorted(parts.collect(), key=key) == sorted(fused.collect(), key=key)
