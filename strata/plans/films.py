@@ -176,8 +176,9 @@ def step_year(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
 
 
 def actor_cumulative_step(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store snapshots through 2020, then step 2021 from the stored 2020 partition."""
-    store_snapshots(spark, source_dir, FIRST_YEAR, LAST_YEAR - 1)
+    """Store the 2020 snapshot (built by backfill), then step 2021 from that
+    stored partition alone."""
+    store_snapshots(spark, source_dir, LAST_YEAR - 1, LAST_YEAR - 1)
     return step_year(spark, source_dir, LAST_YEAR)
 
 

@@ -144,11 +144,11 @@ def step_season(spark: SparkSession, source_dir: str, season: int) -> DataFrame:
 
 
 def player_state_step(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
-    """Store the snapshots before ``season`` by backfill, then step ``season``
-    reading only the previous stored season."""
+    """Store the previous season's snapshot (built by backfill), then step
+    ``season`` reading only that stored season."""
     if season > FIRST_SEASON:
-        rows = tracking(panel(spark, source_dir), FIRST_SEASON, season - 1)
-        store.write_periods(rows, tracking_table(spark, source_dir), "year", range(FIRST_SEASON, season))
+        rows = tracking(panel(spark, source_dir), FIRST_SEASON, season - 1).where(F.col("year") == season - 1)
+        store.write_periods(rows, tracking_table(spark, source_dir), "year", [season - 1])
     return step_season(spark, source_dir, season)
 
 
