@@ -77,6 +77,7 @@ def outcome_model(games: DataFrame) -> DataFrame:
     train = train.cache()
     reg = choose_reg(train, GAME_FEATURES, "home_team_wins", "season", 2)
     scored = fit_and_score(train, test, GAME_FEATURES, "home_team_wins", "home_win_prob", reg)
+    train.unpersist()
     return scored.select("game_id", F.col("home_win_prob").cast("double"))
 
 
@@ -140,6 +141,7 @@ def retirement_model(panel: DataFrame) -> DataFrame:
     train = train.cache()
     reg = choose_reg(train, RETIRE_FEATURES, "label", "season", 2)
     scored = fit_and_score(train, test, RETIRE_FEATURES, "label", "retire_prob", reg)
+    train.unpersist()
     return scored.select("player_name", "season", F.col("retire_prob").cast("double"))
 
 

@@ -328,3 +328,36 @@ SELECT f.player_name, CAST(min(p) AS INTEGER) AS first_seen, CAST(min(p) FILTER
        CAST(coalesce((SELECT max(gap) FROM g WHERE g.player_name = f.player_name), 0) AS INTEGER) AS longest_break
 FROM f GROUP BY f.player_name
 """
+
+
+def state_durations(rows: DataFrame) -> DataFrame:
+    """Runs of consecutive seasons a player spends in one lifecycle state.
+
+    ``row_number`` over the player minus ``row_number`` over (player, state)
+    is constant along a run, so runs are plain groups.  Windows hold one
+    player's seasons at most.
+    """
+    w_all = Window.partitionBy("player_name").orderBy("year")
+    w_state = Window.partitionBy("player_name", "yearly_active_state").orderBy("year")
+    run = F.row_number().over(w_all) - F.row_number().over(w_state)
+    tagged = rows.select("player_name", "yearly_active_state", "year", run.alias("_run"))
+    out = tagged.groupBy("player_name", "yearly_active_state", "_run").agg(
+        F.min("year").alias("start_year"), F.max("year").alias("end_year"), F.count(F.lit(1)).alias("seasons"))
+    return out.select("player_name", "yearly_active_state", F.col("start_year").cast("int"),
+                      F.col("end_year").cast("int"), "seasons")
+
+
+def player_state_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return state_durations(tracking(panel(spark, source_dir)))
+
+
+PLAYER_STATE_DURATIONS_SQL = """
+WITH t AS (""" + PLAYER_STATE_BACKFILL_SQL + """),
+r AS (SELECT player_name, yearly_active_state, year,
+             row_number() OVER (PARTITION BY player_name ORDER BY year)
+             - row_number() OVER (PARTITION BY player_name, yearly_active_state ORDER BY year) AS run
+      FROM t)
+SELECT player_name, yearly_active_state, CAST(min(year) AS INTEGER) AS start_year,
+       CAST(max(year) AS INTEGER) AS end_year, count(*) AS seasons
+FROM r GROUP BY player_name, yearly_active_state, run
+"""
