@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from builders import credits_df, details_df, games_df, panel_df, teams_df
 from strata.operators.scd import ScdSpec, scd2_backfill, scd2_incremental
