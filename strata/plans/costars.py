@@ -22,6 +22,7 @@ def costar_components(facts: DataFrame) -> DataFrame:
 
 
 def actor_costar_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each actor's co-star community (the smallest actor id in it) and the community's size."""
     checkpoint_dir(spark)
     return costar_components(credits(spark, source_dir))
 
@@ -53,6 +54,7 @@ def costar_distance(facts: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def actor_costar_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Degrees of separation of every reachable actor from the most credited actor."""
     checkpoint_dir(spark)
     return costar_distance(credits(spark, source_dir))
 

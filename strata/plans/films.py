@@ -70,6 +70,8 @@ def year_films(facts: DataFrame) -> DataFrame:
 
 
 def actor_year_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per actor and year: the year's films as a sorted array, mean rating, greatest name and
+    number of credits."""
     return year_films(credits(spark, source_dir))
 
 
@@ -90,6 +92,7 @@ def year_quality(facts: DataFrame) -> DataFrame:
 
 
 def actor_year_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per actor and year: the mean rating and its quality band (star, good, average, bad)."""
     return year_quality(credits(spark, source_dir))
 
 
@@ -269,6 +272,7 @@ def change_flags(facts: DataFrame) -> DataFrame:
 
 
 def actor_scd_change_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each actor-year with a 0/1 change flag against the previous year and the running run number."""
     return change_flags(credits(spark, source_dir))
 
 
@@ -376,6 +380,8 @@ def credit_quality(facts: DataFrame) -> DataFrame:
 
 
 def credit_quality_at_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every credit of 1970-2021 with the actor's quality class, activity and version start in force in its
+    release year."""
     return credit_quality(credits(spark, source_dir))
 
 
@@ -399,6 +405,8 @@ def quality_transitions(facts: DataFrame) -> DataFrame:
 
 
 def actor_quality_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, how many actors moved from each quality class (NULL included) to each class since the year
+    before."""
     return quality_transitions(credits(spark, source_dir))
 
 
@@ -429,6 +437,8 @@ def activity_states(facts: DataFrame) -> DataFrame:
 
 
 def actor_activity_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each actor-year of the cumulative table with its career state, the last active year so far and the
+    number of active years."""
     return activity_states(credits(spark, source_dir))
 
 
@@ -466,6 +476,8 @@ def career_summary(facts: DataFrame) -> DataFrame:
 
 
 def actor_career_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per actor over all credits: name, first and last year, credits, distinct films and years,
+    mean rating and total votes."""
     return career_summary(credits(spark, source_dir))
 
 
@@ -485,6 +497,7 @@ def cast_summary(facts: DataFrame) -> DataFrame:
 
 
 def film_cast_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per film: greatest title, first year, cast size, rows, most votes and mean rating."""
     return cast_summary(credits(spark, source_dir))
 
 
@@ -503,6 +516,7 @@ def name_conflicts(facts: DataFrame) -> DataFrame:
 
 
 def actor_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actor ids whose credits carry more than one exact spelling of the name, with the sorted spellings."""
     return name_conflicts(credits(spark, source_dir))
 
 
@@ -526,6 +540,8 @@ def late_credits(facts: DataFrame) -> DataFrame:
 
 
 def actor_late_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per release year: credits, credits delivered after the year's snapshot was due, late actors and the
+    longest delay in days."""
     return late_credits(credits(spark, source_dir))
 
 
@@ -546,6 +562,7 @@ def distinct_actors_per_year(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def distinct_actors_per_year_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct actors per release year (HyperLogLog++, well within 5%)."""
     return distinct_actors_per_year(credits(spark, source_dir))
 
 
@@ -559,6 +576,7 @@ def rating_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def actor_rating_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of credit ratings per release year, with the exact count."""
     return rating_quantiles(credits(spark, source_dir))
 
 # ------------------------------------------------------------- credit load
@@ -585,6 +603,7 @@ def clean_credits(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def actor_films_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit rows that fail validation, with the reason (NULL key part, or a rating outside 0-10)."""
     return clean_credits(credits(spark, source_dir))[1]
 
 
@@ -619,6 +638,8 @@ WHERE rn = 1
 
 
 def actor_films_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actor-film keys seen more than once or with a NULL part, with row and distinct-row counts; ``exact``
+    when every extra row is a repeat."""
     out = key_report(credits(spark, source_dir), ["actorid", "filmid"])
     return out.withColumn("exact", F.col("distinct_rows") == 1).select(
         "actorid", "filmid", "rows", "distinct_rows", "exact")

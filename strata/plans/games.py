@@ -123,6 +123,8 @@ def split_details(details: DataFrame, games: DataFrame) -> tuple[DataFrame, Data
 
 
 def game_details_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-score rows the load rejects, with the reason (NULL key part, or a game missing from the games
+    table)."""
     return split_details(details_df(spark, source_dir), games_df(spark, source_dir))[1]
 
 
@@ -208,6 +210,8 @@ def enrich(details: DataFrame, games: DataFrame, teams: DataFrame, wins: str = "
 
 
 def game_details_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-score rows (exact repeats once) with season, team name, the player's win flag and the team's win
+    credited once per game."""
     return enrich(details_df(spark, source_dir), games_df(spark, source_dir),
                   read_table(spark, source_dir, "teams"))
 
@@ -258,10 +262,13 @@ def levels_for(spark: SparkSession, source_dir: str, wins: str) -> DataFrame:
 
 
 def game_multi_level_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points, player wins and team wins at player-team, player-season and team level in one result,
+    counting home and away wins."""
     return levels_for(spark, source_dir, "all")
 
 
 def game_multi_level_totals_home(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The multi-level totals when only home wins count."""
     return levels_for(spark, source_dir, "home")
 
 
@@ -295,18 +302,23 @@ def top_player_season(levels: DataFrame, columns: list[str] | None = None) -> Da
 
 
 def top_team_by_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The team that won the most games it has box scores for, home or away."""
     return top_team(levels_for(spark, source_dir, "all"))
 
 
 def top_team_by_home_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The team with the most home wins."""
     return top_team(levels_for(spark, source_dir, "home"))
 
 
 def top_player_for_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The player with the most points for one team."""
     return top_player_team(levels_for(spark, source_dir, "all"))
 
 
 def top_player_in_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The player with the most points in one season (the group of games missing from the games table
+    competes too)."""
     return top_player_season(levels_for(spark, source_dir, "all"))
 
 
@@ -385,6 +397,7 @@ def team_games(details: DataFrame, games: DataFrame, wins: str = "all") -> DataF
 
 
 def team_game_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per team per game in the box scores, with the game date and whether the team won."""
     return team_games(details_df(spark, source_dir), games_df(spark, source_dir)).select(
         "game_id", "team_id", "team_city", "game_date", "team_wins")
 
@@ -418,6 +431,7 @@ def rolling_wins(team_rows: DataFrame, n: int = ROLLING_GAMES) -> DataFrame:
 
 
 def team_rolling_wins(spark: SparkSession, source_dir: str, n: int = ROLLING_GAMES) -> DataFrame:
+    """Each team game with the team's wins over its last ``n`` games (90 by default)."""
     return rolling_wins(team_games(details_df(spark, source_dir), games_df(spark, source_dir)), n)
 
 
@@ -434,10 +448,13 @@ def best_stretch(rolling: DataFrame) -> DataFrame:
 
 
 def best_90_game_stretch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most wins any team had in 90 consecutive games (home and away wins), and the smallest team id
+    reaching it."""
     return best_stretch(team_rolling_wins(spark, source_dir, ROLLING_GAMES))
 
 
 def best_90_game_stretch_home(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best 90-game stretch when only home wins count."""
     rows = team_games(details_df(spark, source_dir), games_df(spark, source_dir), wins="home")
     return best_stretch(rolling_wins(rows, ROLLING_GAMES))
 
@@ -464,6 +481,7 @@ def rest_days(team_rows: DataFrame) -> DataFrame:
 
 
 def team_rest_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days of rest before each team game, and whether it is the second of back-to-back days."""
     return rest_days(team_games(details_df(spark, source_dir), games_df(spark, source_dir)))
 
 
@@ -499,6 +517,7 @@ def win_streaks(team_rows: DataFrame) -> DataFrame:
 
 
 def team_win_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest winning and losing runs of each team within each season."""
     return win_streaks(team_games(details_df(spark, source_dir), games_df(spark, source_dir)))
 
 
@@ -539,6 +558,8 @@ def scoring_islands(rows: DataFrame, threshold: int = SCORING_THRESHOLD) -> Data
 
 
 def player_scoring_islands(spark: SparkSession, source_dir: str, threshold: int = SCORING_THRESHOLD) -> DataFrame:
+    """Each player's games with points, a hit flag (above the threshold) and the island number (misses so
+    far)."""
     return scoring_islands(scored_rows(details_df(spark, source_dir), games_df(spark, source_dir)), threshold)
 
 
@@ -559,10 +580,12 @@ def longest_streaks(islands: DataFrame, count_breaker: bool = False) -> DataFram
 
 
 def longest_scoring_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player, the longest run of consecutive games above 10 points and the island that holds it."""
     return longest_streaks(player_scoring_islands(spark, source_dir))
 
 
 def longest_scoring_streaks_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player, the longest island counting the miss that opens it."""
     return longest_streaks(player_scoring_islands(spark, source_dir), count_breaker=True)
 
 
@@ -592,6 +615,7 @@ def named_streak(details: DataFrame, games: DataFrame, name: str = NAMED_PLAYER,
 
 
 def named_player_longest_streak(spark: SparkSession, source_dir: str, name: str = NAMED_PLAYER) -> DataFrame:
+    """Longest run of games above 10 points for one exact player name, taken as one sequence."""
     return named_streak(details_df(spark, source_dir), games_df(spark, source_dir), name)
 
 
@@ -617,6 +641,7 @@ def rolling_points(rows: DataFrame, n: int = ROLLING_POINTS_GAMES) -> DataFrame:
 
 
 def player_rolling_points(spark: SparkSession, source_dir: str, n: int = ROLLING_POINTS_GAMES) -> DataFrame:
+    """Each player's mean points over the current and previous games (10 by default), at every game."""
     return rolling_points(scored_rows(details_df(spark, source_dir), games_df(spark, source_dir)), n)
 
 
@@ -659,6 +684,7 @@ def standings(games: DataFrame) -> DataFrame:
 
 
 def team_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Season standings: games, wins, losses, home wins, points for and against, and win rate per team."""
     return standings(games_df(spark, source_dir))
 
 
@@ -693,6 +719,7 @@ def home_away(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def home_away_splits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's home and away games, wins and win rates over all decided games."""
     return home_away(games_df(spark, source_dir), read_table(spark, source_dir, "teams"))
 
 
@@ -721,6 +748,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 
 def head_to_head_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Win-loss record of every pair of teams that met, from the current decided games."""
     return head_to_head(games_df(spark, source_dir))
 
 
@@ -744,6 +772,7 @@ def season_stats(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def player_season_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player and season: games, games played, points, rebounds, assists and scoring average."""
     return season_stats(details_df(spark, source_dir), games_df(spark, source_dir))
 
 
@@ -766,6 +795,7 @@ def top_scorers(stats: DataFrame, k: int = 10) -> DataFrame:
 
 
 def season_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-scoring players of every season, ties at the boundary kept."""
     return top_scorers(player_season_stats(spark, source_dir))
 
 
@@ -786,6 +816,7 @@ def season_rollup(team_rows: DataFrame) -> DataFrame:
 
 
 def team_season_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games and wins per team and season, per season and overall in one result, told apart by ``level``."""
     return season_rollup(team_games(details_df(spark, source_dir), games_df(spark, source_dir)))
 
 
@@ -812,6 +843,8 @@ def reconcile(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def box_score_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per game with box scores: final points of each side against the sum of its players' points, and rows
+    of other teams."""
     return reconcile(details_df(spark, source_dir), games_df(spark, source_dir))
 
 
@@ -845,6 +878,8 @@ def name_variants(details: DataFrame) -> DataFrame:
 
 
 def player_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player ids sent with several name spellings, and whether they agree after Unicode and white-space
+    normalization."""
     return name_variants(details_df(spark, source_dir))
 
 
@@ -866,6 +901,7 @@ def distinct_players(details: DataFrame, games: DataFrame, rsd: float = 0.01) ->
 
 
 def team_distinct_players_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct players per team and season (HyperLogLog++, well within 5%)."""
     return distinct_players(details_df(spark, source_dir), games_df(spark, source_dir))
 
 
@@ -879,6 +915,8 @@ def points_quantiles(details: DataFrame, games: DataFrame, accuracy: int = 10_00
 
 
 def season_points_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of points per player-game per season, with the exact
+    count."""
     return points_quantiles(details_df(spark, source_dir), games_df(spark, source_dir))
 
 
@@ -902,6 +940,7 @@ def domain_report(games: DataFrame, details: DataFrame, players: DataFrame, cred
 
 
 def input_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of values outside their allowed domain in the raw game, box-score, panel and credit tables."""
     return domain_report(games_df(spark, source_dir), details_df(spark, source_dir),
                          read_table(spark, source_dir, "players"), read_table(spark, source_dir, "actor_films"))
 
@@ -944,6 +983,7 @@ def record_history(games: DataFrame) -> DataFrame:
 
 
 def team_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of each team's season record class (winning, even, losing)."""
     return record_history(games_df(spark, source_dir))
 
 

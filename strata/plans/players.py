@@ -77,6 +77,8 @@ def season_key_check(rows: DataFrame) -> DataFrame:
 
 
 def player_season_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player-season keys seen more than once or with a NULL part, and whether their activity flags
+    conflict."""
     return season_key_check(panel(spark, source_dir))
 
 
@@ -181,6 +183,7 @@ def state_counts(rows: DataFrame) -> DataFrame:
 
 
 def player_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Players in each lifecycle state per season."""
     return state_counts(tracking(panel(spark, source_dir)))
 
 
@@ -197,6 +200,7 @@ def state_transitions(rows: DataFrame) -> DataFrame:
 
 
 def player_state_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season, how many players moved from each lifecycle state to each state since the season before."""
     return state_transitions(tracking(panel(spark, source_dir)))
 
 
@@ -221,6 +225,7 @@ def comebacks(rows: DataFrame) -> DataFrame:
 
 
 def player_comebacks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every return from retirement, with the seasons missed and the player's comeback count so far."""
     return comebacks(tracking(panel(spark, source_dir)))
 
 
@@ -278,6 +283,8 @@ def activity_history(rows: DataFrame, start: int = FIRST_SEASON, end: int = LAST
 
 
 def player_activity_scd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of each player's season activity flag over 1996-2022; a season without rows counts as
+    NULL."""
     return activity_history(panel(spark, source_dir))
 
 
@@ -317,6 +324,7 @@ def career_spans(rows: DataFrame) -> DataFrame:
 
 
 def player_career_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per player: first season seen, first and last active season, seasons active and the longest break."""
     return career_spans(panel(spark, source_dir))
 
 
@@ -348,6 +356,7 @@ def state_durations(rows: DataFrame) -> DataFrame:
 
 
 def player_state_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run of consecutive seasons a player spends in one lifecycle state."""
     return state_durations(tracking(panel(spark, source_dir)))
 
 
