@@ -26,27 +26,60 @@ def memberships(df: DataFrame, entity: str, group: str) -> DataFrame:
               .select(F.col(entity).alias("v"), F.col(group).alias("g")).distinct())
 
 
+def star_edges(edges: DataFrame) -> DataFrame:
+    """Entity-entity edges that keep the connectivity of the membership graph:
+    every member of a group is linked to the group's smallest member.  There
+    are at most as many edges as memberships (no pairs within a group)."""
+    hub = edges.groupBy("g").agg(F.min("v").alias("hub"))
+    return (edges.join(hub, "g").where(F.col("v") != F.col("hub"))
+                 .select(F.col("v").alias("a"), F.col("hub").alias("b")).distinct())
+
+
+def _neighbours(e: DataFrame) -> DataFrame:
+    """Both directions of an undirected edge set ``(a, b)`` as ``(u, w)``."""
+    return (e.select(F.col("a").alias("u"), F.col("b").alias("w"))
+             .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("w"))).distinct())
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than ``u`` to the smallest of ``u`` and its neighbours."""
+    nb = _neighbours(e)
+    low = nb.groupBy("u").agg(F.min("w").alias("m"))
+    low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m"))
+    return (nb.where(F.col("w") > F.col("u")).join(low, "u")
+              .select(F.col("w").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link ``u`` and its smaller neighbours to the smallest of them."""
+    nb = _neighbours(e).where(F.col("w") < F.col("u"))
+    low = nb.groupBy("u").agg(F.min("w").alias("m"))
+    moved = nb.join(low, "u").where(F.col("w") != F.col("m")).select(F.col("w").alias("a"), F.col("m").alias("b"))
+    own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(own).distinct()
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(v, component)``: the smallest vertex id of each vertex's component.
 
-    Min-label propagation: a group takes the least label of its members, a
-    member takes the least label of its groups.  Labels only decrease, so the
-    loop ends when a round changes no label.  ``edges`` has columns (v, g);
-    ``vertices`` has v (vertices without edges keep their own id).
+    The membership graph is first reduced to star edges, then large-star and
+    small-star steps alternate (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014) until a large-star step changes nothing; the
+    edges then form one star per component around its smallest vertex, so
+    rounds grow with the logarithm of the component size rather than its
+    diameter.  Each step is a grouping and a join on the vertex; every round
+    is materialised.  Vertices without edges keep their own id.
     """
-    edges = materialize(edges)
-    labels = materialize(vertices.select("v", F.col("v").alias("label")).distinct())
+    e = materialize(star_edges(edges))
     while True:
-        group_min = edges.join(labels, "v").groupBy("g").agg(F.min("label").alias("label"))
-        member_min = edges.join(group_min, "g").groupBy("v").agg(F.min("label").alias("cand"))
-        nxt = materialize(
-            labels.join(member_min, "v", "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                          F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("_changed")))
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.select("v", "label")
+        large = materialize(_large_star(e))
+        changed = large.exceptAll(e).limit(1).count() + e.exceptAll(large).limit(1).count()
         if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+            break
+        e = materialize(_small_star(large))
+    roots = e.select(F.col("a").alias("v"), F.col("b").alias("component"))
+    verts = vertices.select("v").distinct()
+    return verts.join(roots, "v", "left").select("v", F.coalesce(F.col("component"), F.col("v")).alias("component"))
 
 
 def bfs_hops(edges: DataFrame, source) -> DataFrame:
