@@ -132,3 +132,31 @@ def test_actor_yearly_run_from_stored_years(spark, data_root, scratch):
     snap = store.read_period(spark, atable, "current_year", 2021, films.ACTORS)
     want = films.snapshots(films.credits(spark, src)).where(F.col("current_year") == 2021)
     assert sorted(snap.collect(), key=KEY) == sorted(want.select(*snap.columns).collect(), key=KEY)
+
+
+def test_as_ingested_laws(spark, data_root, scratch):
+    """A cutoff after every delivery (in 2022) reproduces the full backfill and
+    history; a later cutoff never removes a film from an actor's array."""
+    import datetime as dt
+
+    from builders import credits_df
+
+    utc = dt.timezone.utc
+    rows = [(a, y, r, f"Name {a}", f"F{i}", f"tt{i}", i, dt.datetime(2015 + i % 7, 3, 1, tzinfo=utc))
+            for i, (a, y, r) in enumerate([("a", 1975, 7.5), ("a", 1980, None), ("b", 2000, 8.5), ("b", 2021, 5.0),
+                                           ("c", 1969, 6.5), ("c", 1990, 6.1), ("a", 2021, -1.0)])]
+    src = os.path.join(scratch, "data")
+    credits_df(spark, rows).write.parquet(os.path.join(src, "actor_films.parquet"))
+    facts = films.credits(spark, src)
+    late = dt.datetime(2022, 1, 1, tzinfo=utc)
+    full = films.actor_cumulative_as_ingested(spark, src, late)
+    back = films.snapshots(facts).select(*full.columns)
+    assert sorted(full.collect(), key=KEY) == sorted(back.collect(), key=KEY)
+    hist = films.actor_history_as_ingested(spark, src, late)
+    assert sorted(hist.collect(), key=KEY) == sorted(films.history_as_of(facts, 2021).collect(), key=KEY)
+    odd = os.path.join(data_root, "odd")
+    early = films.actor_cumulative_as_ingested(spark, odd, dt.datetime(2012, 1, 1, tzinfo=utc))
+    later = films.actor_cumulative_as_ingested(spark, odd, dt.datetime(2015, 1, 1, tzinfo=utc))
+    e = early.select("actorid", "current_year", F.explode("films").alias("f"))
+    l_ = later.select("actorid", "current_year", F.explode("films").alias("f"))
+    assert e.exceptAll(l_).count() == 0
