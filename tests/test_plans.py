@@ -36,3 +36,13 @@ def test_step_reads_only_the_previous_partition(spark, data_root):
     prev = store.read_period(spark, films.actors_table(spark, src), "current_year", 2020, films.ACTORS)
     files = prev.inputFiles()
     assert files and all("current_year=2020" in f for f in files)
+
+
+def test_grouping_sets_expand_pre_aggregated_rows(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    df = games.game_multi_level_totals(spark, src)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    below_expand = plan[plan.index("Expand"):]
+    assert "HashAggregate" in below_expand or "SortAggregate" in below_expand
+
