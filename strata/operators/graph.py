@@ -30,33 +30,31 @@ def star_edges(edges: DataFrame) -> DataFrame:
     """Entity-entity edges that keep the connectivity of the membership graph:
     every member of a group is linked to the group's smallest member.  There
     are at most as many edges as memberships (no pairs within a group)."""
-    hub = edges.groupBy("g").agg(F.min("v").alias("hub"))
+    hub = materialize(edges.groupBy("g").agg(F.min("v").alias("hub")))
     return (edges.join(hub, "g").where(F.col("v") != F.col("hub"))
                  .select(F.col("v").alias("a"), F.col("hub").alias("b")).distinct())
 
 
-def _neighbours(e: DataFrame) -> DataFrame:
-    """Both directions of an undirected edge set ``(a, b)`` as ``(u, w)``."""
-    return (e.select(F.col("a").alias("u"), F.col("b").alias("w"))
-             .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("w"))).distinct())
+def large_star(e: DataFrame) -> DataFrame:
+    """Link every neighbour larger than ``u`` to the smallest of ``u`` and its neighbours."""
+    both = (e.select(F.col("a").alias("u"), F.col("b").alias("w"))
+             .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("w"))))
+    low = materialize(both.groupBy("u").agg(F.min("w").alias("m")).select("u", F.least("u", "m").alias("m")))
+    return (both.where(F.col("w") > F.col("u")).join(low, "u")
+                .select(F.col("w").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than ``u`` to the smallest of ``u`` and its neighbours."""
-    nb = _neighbours(e)
-    low = nb.groupBy("u").agg(F.min("w").alias("m"))
-    low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m"))
-    return (nb.where(F.col("w") > F.col("u")).join(low, "u")
-              .select(F.col("w").alias("a"), F.col("m").alias("b")).distinct())
+def small_star(e: DataFrame) -> DataFrame:
+    """Link ``a`` and its smaller neighbours to the smallest of them."""
+    low = materialize(e.groupBy("a").agg(F.min("b").alias("m")))
+    moved = e.join(low, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    nb = _neighbours(e).where(F.col("w") < F.col("u"))
-    low = nb.groupBy("u").agg(F.min("w").alias("m"))
-    moved = nb.join(low, "u").where(F.col("w") != F.col("m")).select(F.col("w").alias("a"), F.col("m").alias("b"))
-    own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(own).distinct()
+def _content(e: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number and two checksums of 64 bits."""
+    code = F.xxhash64("a", "b")
+    return tuple(e.agg(F.count("*"), F.bit_xor(code), F.sum(code.cast("decimal(20,0)"))).first())
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -64,19 +62,22 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
     The membership graph is first reduced to star edges, then large-star and
     small-star steps alternate (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) until a large-star step changes nothing; the
+    MapReduce and Beyond", 2014) until a whole round changes nothing; the
     edges then form one star per component around its smallest vertex, so
     rounds grow with the logarithm of the component size rather than its
-    diameter.  Each step is a grouping and a join on the vertex; every round
-    is materialised.  Vertices without edges keep their own id.
+    diameter.  Edges always lead from the larger vertex to the smaller.  The
+    grouped side of each join is stored before the join, so that adaptive
+    execution can split the edges of a hub over several tasks.  Vertices
+    without edges keep their own id.
     """
     e = materialize(star_edges(edges))
-    while True:
-        large = materialize(_large_star(e))
-        changed = large.exceptAll(e).limit(1).count() + e.exceptAll(large).limit(1).count()
-        if changed == 0:
+    before = _content(e)
+    while before[0]:
+        e = materialize(small_star(materialize(large_star(e))))
+        after = _content(e)
+        if after == before:
             break
-        e = materialize(_small_star(large))
+        before = after
     roots = e.select(F.col("a").alias("v"), F.col("b").alias("component"))
     verts = vertices.select("v").distinct()
     return verts.join(roots, "v", "left").select("v", F.coalesce(F.col("component"), F.col("v")).alias("component"))

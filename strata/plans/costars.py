@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from strata.operators.graph import bfs_hops, connected_components, memberships
 from strata.plans.films import credits
 from strata.session import checkpoint_dir
+from strata.sources.store import materialize
 
 
 def costar_components(facts: DataFrame) -> DataFrame:
     """Each actor's component (smallest actorid in it) and component size."""
     edges = memberships(facts, "actorid", "filmid")
     vertices = facts.where(F.col("actorid").isNotNull()).select(F.col("actorid").alias("v")).distinct()
-    comp = connected_components(edges, vertices)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    comp = materialize(connected_components(edges, vertices))
+    # stored first, so that a giant component's rows can be split over several tasks in the join
+    sizes = materialize(comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
     return comp.join(sizes, "component").select(F.col("v").alias("actorid"), "component", "component_size")
 
 

@@ -43,6 +43,33 @@ def test_components_match_brute_force(spark):
             assert got[a] == min(seen)
 
 
+def test_two_actors_linked_by_a_third_with_the_largest_id(spark):
+    rows = [("a1", "x"), ("a3", "x"), ("a2", "y"), ("a3", "y")]
+    df = spark.createDataFrame(rows, "actorid string, filmid string")
+    vertices = df.selectExpr("actorid v")
+    got = connected_components(memberships(df, "actorid", "filmid"), vertices).collect()
+    assert sorted(map(tuple, got)) == [("a1", "a1"), ("a2", "a1"), ("a3", "a1")]
+
+
+def test_components_of_many_small_graphs(spark):
+    rnd = random.Random(5)
+    rows, want = [], {}
+    for k in range(400):
+        own = [(f"{k:03d}-{rnd.randrange(8)}", f"{k:03d}-{rnd.randrange(6)}") for _ in range(rnd.randrange(1, 10))]
+        adj = brute(sorted({a for a, _ in own}), own)
+        for a in adj:
+            seen, todo = {a}, [a]
+            while todo:
+                new = adj[todo.pop()] - seen
+                seen |= new
+                todo += new
+            want[a] = min(seen)
+        rows += own
+    df = spark.createDataFrame(rows, "actorid string, filmid string")
+    got = connected_components(memberships(df, "actorid", "filmid"), df.selectExpr("actorid v")).collect()
+    assert len(got) == len(want) and {r.v: r.component for r in got} == want
+
+
 def test_hops_match_breadth_first_search(spark):
     for seed in range(3):
         actors, rows = random_memberships(seed)
