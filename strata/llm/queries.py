@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, html_text, packing, quality, token_counts
+from strata.llm import bpe, html_text, packing, quality, simhash, token_counts
 from strata.sources.store import materialize
 
 
@@ -64,3 +64,11 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = packing.pack(table(spark, source_dir, "documents"), tokenizer("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint of 4-word shingles and the smallest id among its near copies."""
+    prints = materialize(table(spark, source_dir, "documents").select(
+        "doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint")))
+    return simhash.near_duplicates(prints).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
