@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, html_text, packing, quality, simhash, token_counts
+from strata.llm import bpe, html_text, packing, quality, simhash, spotsigs, token_counts, url_filter
 from strata.sources.store import materialize
 
 
@@ -72,3 +72,31 @@ def document_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint")))
     return simhash.near_duplicates(prints).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_spot_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well fingerprints recognize an edited text and tell the next document apart.
+
+    The edited text ends with the start of the next document instead of its own
+    last quarter.
+    """
+    docs = table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = spotsigs.with_next(docs.withColumn("own", spotsigs.signatures(F.col("text"))), "doc_id", ["text", "own"])
+    n = F.length("text")
+    cut = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next.text", F.lit(1), cut))
+    pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "own",
+                         spotsigs.signatures(edited).alias("edited"), F.col("next.own").alias("following"))
+    return pairs.select("doc_id", "n_chars", "edited_sha256", spotsigs.fingerprint(F.col("own")).alias("fingerprint"),
+                        spotsigs.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+                        spotsigs.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+                        spotsigs.likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+#: Blocked and allowed parts of the web; the longest rule that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is blocked, by ``URL_RULES`` or else by a model trained on them."""
+    return url_filter.judge(table(spark, source_dir, "pages"), URL_RULES)
