@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, html_text, packing, quality, simhash, spotsigs, token_counts, url_filter
+from strata.llm import bpe, html_text, lattice, packing, quality, simhash, spotsigs, token_counts, url_filter
 from strata.sources.store import materialize
 
 
@@ -100,3 +100,12 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page's address is blocked, by ``URL_RULES`` or else by a model trained on them."""
     return url_filter.judge(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's log10 probability under the lattice model and under a plain word model.
+
+    A fifth of the documents, chosen by their id's checksum, is held out from training.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return lattice.score_documents(table(spark, source_dir, "documents"), held_out, tokenizer("byte_bpe_50k.json"))
