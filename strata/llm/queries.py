@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, html_text, lattice, packing, quality, simhash, spotsigs, token_counts, url_filter
+from strata.llm import bpe, html_text, lattice, packing, quality, simhash, spotsigs, suffixes, token_counts, url_filter
 from strata.sources.store import materialize
 
 
@@ -109,3 +109,13 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return lattice.score_documents(table(spark, source_dir, "documents"), held_out, tokenizer("byte_bpe_50k.json"))
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats passages from earlier ones, and a digest of the rest."""
+    docs = table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    cut = suffixes.cut_repeats(docs)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("repeats").cast("long").alias("n_spans"),
+                      F.sha2(suffixes.kept_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"))

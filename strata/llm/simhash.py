@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
+from strata.llm.grouped import whole_groups
 from strata.operators.graph import connected_components
 from strata.sources.store import materialize
 
@@ -180,20 +181,8 @@ def near_groups(codes: DataFrame, radius: int, shard_rows: int = 50_000) -> Data
             group = np.repeat([g.view(np.int64).min() for g in found], [len(g) for g in found]).astype(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(member), pa.array(group)], ["v", "g"])
 
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []  # a shard may span batches
-        for batch in batches:
-            keys, codes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            if not len(keys):
-                continue
-            if waiting and waiting[0][0][0] == keys[-1]:
-                waiting.append((keys, codes))
-                continue
-            start = int(np.searchsorted(keys, keys[-1]))
-            parts = [*waiting, (keys[:start], codes[:start])]
-            yield groups(*(np.concatenate(x) for x in zip(*parts)))
-            waiting = [(keys[start:], codes[start:])]
-        if waiting:
-            yield groups(*(np.concatenate(x) for x in zip(*waiting)))
+        for shard in whole_groups(batches):
+            yield groups(*(c.to_numpy() for c in shard.columns))
 
     shards = _buckets(codes, radius, shard_rows).repartition("shard").sortWithinPartitions("shard")
     return shards.mapInArrow(search, "v long, g long")
