@@ -33,7 +33,7 @@ FAR = regex.compile(r"[^\x00-\u052f\u1e00-\u1fff\u2010-\u206e\u20a0-\u20bf]")
 #: Texts are encoded in groups of about this many bytes.
 GROUP_BYTES = 1_000_000
 #: A task forgets its words when it holds this many.
-MOST_WORDS = 300_000
+MOST_WORDS = 800_000
 
 
 def byte_letters() -> list[str]:
@@ -163,7 +163,8 @@ class PairIndexEncoder:
                 return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
             # lower() writes a sigma at a word's end differently; the tokenizer doesn't
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.pattern.findall(text.lower())
+        text = text.lower()
+        return [text] if text.isalpha() else self.pattern.findall(text)
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The ids of each UTF-8 text (none for NULL), one text after the other.
@@ -204,17 +205,43 @@ class PairIndexEncoder:
         return ends
 
 
+class _Words(dict):
+    """Ids of words, encoded when first looked up."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word):
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class LibraryEncoder(PairIndexEncoder):
     """The same ids, with new pre-tokens merged one by one by the tokenizers library."""
 
     def __init__(self, spec: str):
         super().__init__(spec)
         self.model = Tokenizer.from_str(spec).model
+        self.known, self.known_pieces = _Words(self._encode_word), _Words(self._encode_piece)
+        self.known_pieces.update(self.special)
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        tokenize = self.model.tokenize
-        return [array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(LETTERS))]).tobytes()
-                for p in pieces]
+    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
+        for text in texts:
+            if len(self.known) > MOST_WORDS:
+                self.known.clear()
+            yield b"".join(map(self.known.__getitem__, (text or b"").split()))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if len(self.known_pieces) > MOST_WORDS:
+            self.known_pieces.clear()
+            self.known_pieces.update(self.special)
+        pieces = self.pieces(word.decode("utf-8", "replace"))
+        return self.known_pieces[pieces[0]] if len(pieces) == 1 else b"".join(map(self.known_pieces.__getitem__, pieces))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        word = piece if piece.isascii() and piece.isalnum() else piece.encode().decode("latin-1").translate(LETTERS)
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
 
 
 @lru_cache(maxsize=2)
