@@ -22,6 +22,8 @@ from strata.llm.bpe import LibraryEncoder, encoder, read_spec
 
 #: Penalties, in tokens of padding, for a cut at a sentence's end and elsewhere in a document.
 SENTENCE_CUT, FORCED_CUT = 2, 24
+#: Of the sentences that end within so many tokens, only the first may be followed by a cut.
+STOP_SPACING = 32
 #: Stretches without a sentence's end may be cut at every so many tokens.
 LONGEST_STRETCH = 64
 #: The stream is cut in blocks of about this many tokens, which bounds a task's memory.
@@ -33,7 +35,8 @@ def candidates(ids: np.ndarray, ends: np.ndarray, is_stop: np.ndarray) -> tuple[
 
     ``ends`` are the documents' ends; ``is_stop`` tells the tokens that end a sentence.
     """
-    stops = np.union1d(np.flatnonzero(is_stop[ids]) + 1, ends)
+    stops = np.flatnonzero(is_stop[ids]) + 1
+    stops = np.union1d(stops[np.diff(stops // STOP_SPACING, prepend=-1) > 0], ends)
     gaps = np.diff(stops, prepend=0)
     inner = (gaps - 1) // LONGEST_STRETCH
     first = np.repeat(stops - gaps, inner)
@@ -52,11 +55,14 @@ def best_cuts(cuts: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
     """
     at = np.concatenate([[0], cuts])
     exact: dict[int, list[int]] = {}  # windows that need no padding, by their end
+    index = np.full(int(at[-1]) + 1, -1)
+    index[at] = np.arange(len(at))
     size = 1
     while size < length:
-        start = np.searchsorted(at, at - size)
-        for j in np.flatnonzero(at[start] == at - size).tolist():
-            exact.setdefault(j, []).append(int(start[j]))
+        later = np.flatnonzero(at >= size)
+        start = index[at[later] - size]
+        for j, i in zip(later[start >= 0].tolist(), start[start >= 0].tolist()):
+            exact.setdefault(j, []).append(i)
         size *= 2
     at, fees = at.tolist(), [0, *penalty.tolist()]
     cost, came = [0], [0]
