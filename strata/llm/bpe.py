@@ -32,8 +32,8 @@ from tokenizers.pre_tokenizers import Split
 FAR = regex.compile(r"[^\x00-\u052f\u1e00-\u1fff\u2010-\u206e\u20a0-\u20bf]")
 #: Texts are encoded in groups of about this many bytes.
 GROUP_BYTES = 1_000_000
-#: A task forgets its words when it holds this many.
-MOST_WORDS = 800_000
+#: A task forgets its words, or pre-tokens, when it holds this many.
+MOST_WORDS, MOST_PIECES = 700_000, 250_000
 
 
 def byte_letters() -> list[str]:
@@ -61,7 +61,8 @@ class PairIndexEncoder:
         self.splitter = Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         self.suffix = suffix
         self.tokens = dict(vocab) | {x["content"]: x["id"] for x in spec["added_tokens"]}
-        self.normalizer = Tokenizer.from_str(text).normalizer
+        library = Tokenizer.from_str(text)
+        self.normalizer, self.model = library.normalizer, library.model
         self.special = {x["content"]: np.uint32(x["id"]).tobytes() for x in spec["added_tokens"]}
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.inner = np.array([vocab[c] for c in byte_letters()], np.int64)
@@ -184,7 +185,7 @@ class PairIndexEncoder:
     def _encode_group(self, group: list[list[bytes]]) -> Iterator[bytes]:
         if len(self.known) > MOST_WORDS:
             self.known = {}
-        if len(self.known_pieces) > MOST_WORDS:
+        if len(self.known_pieces) > MOST_PIECES:
             self.known_pieces = dict(self.special)
         new = [(w, self.pieces(w.decode("utf-8", "replace"))) for w in set().union(*group).difference(self.known)]
         unseen = list({p for _, pieces in new for p in pieces if p not in self.known_pieces})
@@ -222,7 +223,6 @@ class LibraryEncoder(PairIndexEncoder):
 
     def __init__(self, spec: str):
         super().__init__(spec)
-        self.model = Tokenizer.from_str(spec).model
         self.known, self.known_pieces = _Words(self._encode_word), _Words(self._encode_piece)
         self.known_pieces.update(self.special)
 
@@ -233,7 +233,7 @@ class LibraryEncoder(PairIndexEncoder):
             yield b"".join(map(self.known.__getitem__, (text or b"").split()))
 
     def _encode_word(self, word: bytes) -> bytes:
-        if len(self.known_pieces) > MOST_WORDS:
+        if len(self.known_pieces) > MOST_PIECES:
             self.known_pieces.clear()
             self.known_pieces.update(self.special)
         pieces = self.pieces(word.decode("utf-8", "replace"))

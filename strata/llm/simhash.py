@@ -29,7 +29,7 @@ from strata.operators.graph import connected_components
 from strata.sources.store import materialize
 
 #: Bits are counted over groups of about this many shingles.
-GROUP_SHINGLES = 200_000
+GROUP_SHINGLES = 100_000
 LEAF = 64
 
 

@@ -36,7 +36,7 @@ WINDOW, GRAM = 100, 32
 #: A stretch holds at most this many windows.
 LONGEST = 256
 #: Entries are looked through for repeats in groups of about this many before they are sent.
-GROUP_ENTRIES = 500_000
+GROUP_ENTRIES = 200_000
 _TIES = 1 << 14
 
 
