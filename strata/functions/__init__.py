@@ -3,17 +3,15 @@
 from strata.functions.columns import (
     any_true_flag,
     append_arrays,
+    approx_distinct,
     classify_bands,
     differs,
-    latest_first,
-    null_to_empty,
 )
 
 __all__ = [
     "any_true_flag",
     "append_arrays",
+    "approx_distinct",
     "classify_bands",
     "differs",
-    "latest_first",
-    "null_to_empty",
 ]

@@ -40,15 +40,12 @@ def append_arrays(old: Column, new: Column) -> Column:
     return F.coalesce(F.concat(old, new), old, new)
 
 
-def null_to_empty(arr: Column) -> Column:
-    return F.coalesce(arr, F.array())
-
-
 def any_true_flag(flag: Column) -> Column:
     """Aggregate: true if any row is true, else false if any is false, else NULL."""
     return F.max(flag)
 
 
-def latest_first(cols: Sequence[str | Column]) -> list[Column]:
-    """Descending sort keys with NULLs lowest (sorted after every value)."""
-    return [(F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in cols]
+def approx_distinct(column: str) -> Column:
+    """Aggregate: estimated number of distinct values, exact or nearly so for
+    small groups and within about 1% for large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(14))).cast("double")

@@ -1,4 +1,4 @@
-"""Keeping one row per key, and broadcasting only dimensions of checked size."""
+"""Keeping one row per key."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only below this many rows (and only after counting it).
-BROADCAST_MAX_ROWS = 100_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key under ``order`` (callers pass a total order).
@@ -20,9 +17,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; else leave the
-    join strategy to the optimizer (sort-merge, or adaptive broadcast)."""
-    return F.broadcast(df) if df.count() <= max_rows else df

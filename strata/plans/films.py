@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.columns import approx_distinct
 from strata.operators.cumulative import (
     FILM_CREDITS,
     active_periods,
@@ -555,14 +556,13 @@ FROM c GROUP BY year
 """
 
 
-def distinct_actors_per_year(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct actors per year (relative standard
-    deviation ``rsd``); mergeable sketches aggregate map-side."""
-    return facts.groupBy("year").agg(F.approx_count_distinct("actorid", rsd).cast("double").alias("approx_actors"))
+def distinct_actors_per_year(facts: DataFrame) -> DataFrame:
+    """Estimate of distinct actors per year; mergeable sketches aggregate map-side."""
+    return facts.groupBy("year").agg(approx_distinct("actorid").alias("approx_actors"))
 
 
 def distinct_actors_per_year_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate number of distinct actors per release year (HyperLogLog++, well within 5%)."""
+    """Approximate number of distinct actors per release year (a HyperLogLog sketch, well within 5%, also for few actors)."""
     return distinct_actors_per_year(credits(spark, source_dir))
 
 

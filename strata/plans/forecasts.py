@@ -12,7 +12,7 @@ from strata.plans import games as g
 from strata.plans import players as p
 from strata.operators.states import period_flags
 
-TRAIN_LAST_SEASON = 2019
+TRAIN_FIRST_SEASON, TRAIN_LAST_SEASON = 2003, 2019
 PREDICT_SEASONS = (2020, 2021, 2022)
 RETIRE_TRAIN_LAST = 2019
 RETIRE_PREDICT = (2020, 2021)
@@ -72,7 +72,7 @@ GAME_FEATURES = ["home_rate", "visitor_rate", "home_margin", "visitor_margin", "
 
 def outcome_model(games: DataFrame) -> DataFrame:
     x = game_features(games)
-    train = x.where(F.col("season") <= TRAIN_LAST_SEASON)
+    train = x.where(F.col("season").between(TRAIN_FIRST_SEASON, TRAIN_LAST_SEASON))
     test = x.where(F.col("season").isin(*PREDICT_SEASONS))
     train = train.cache()
     reg = choose_reg(train, GAME_FEATURES, "home_team_wins", "season", 2)
@@ -82,7 +82,7 @@ def outcome_model(games: DataFrame) -> DataFrame:
 
 
 def game_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on seasons up to 2019, predict every decided game of 2020-2022."""
+    """Train on the seasons 2003 to 2019, predict every decided game of 2020-2022."""
     return outcome_model(g.games_df(spark, source_dir))
 
 
@@ -146,5 +146,5 @@ def retirement_model(panel: DataFrame) -> DataFrame:
 
 
 def player_retirement_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on seasons up to 2019, score active players of 2020 and 2021."""
+    """Train on the seasons 2003 to 2019, score active players of 2020 and 2021."""
     return retirement_model(p.panel(spark, source_dir))

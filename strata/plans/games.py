@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.columns import approx_distinct
 from strata.functions.text import normalize_spacing, unicode_nfc
-from strata.operators.dedup import broadcast_if_small, latest_per_key
+from strata.operators.dedup import latest_per_key
 from strata.operators.levels import credit_once, multi_level_aggregate, top_at_level
 from strata.operators.scd import ScdSpec, collapse_runs
 from strata.operators.sequences import (
@@ -198,7 +199,7 @@ def enrich(details: DataFrame, games: DataFrame, teams: DataFrame, wins: str = "
     partitioning of the de-duplicated rows.
     """
     g = current_games(games).select("game_id", "season", "home_team_id", "visitor_team_id", "home_team_wins")
-    names = broadcast_if_small(teams.select("team_id", F.col("nickname").alias("team_name")))
+    names = teams.select("team_id", F.col("nickname").alias("team_name"))
     rows = distinct_details(details).join(g, ["game_id"], "left").join(names, ["team_id"], "left")
     rows = rows.withColumn("player_wins", team_won(F.col("team_id"), F.col("home_team_id"),
                                                    F.col("visitor_team_id"), F.col("home_team_wins"), wins))
@@ -539,7 +540,7 @@ def scored_rows(details: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct box-score rows with points, and the current game date."""
     g = current_games(games).select("game_id", F.col("game_date_est").alias("game_date"))
     rows = distinct_details(details).where(F.col("pts").isNotNull())
-    return rows.join(g, ["game_id"], "left")
+    return rows.select("player_id", "player_name", "game_id", "team_id", "pts").join(g, ["game_id"], "left")
 
 
 def player_order() -> list[Column]:
@@ -710,7 +711,7 @@ def home_away(games: DataFrame, teams: DataFrame) -> DataFrame:
         F.count(F.when(F.col("at_home") & F.col("won"), 1)).alias("home_wins"),
         F.count(F.when(~F.col("at_home"), 1)).alias("away_games"),
         F.count(F.when(~F.col("at_home") & F.col("won"), 1)).alias("away_wins"))
-    names = broadcast_if_small(teams.select("team_id", "nickname"))
+    names = teams.select("team_id", "nickname")
     out = out.join(names, ["team_id"], "left")
     pct = lambda w, g: F.when(F.col(g) > 0, F.col(w) / F.col(g)).cast("double")
     return out.select("team_id", "nickname", "home_games", "home_wins", "away_games", "away_wins",
@@ -893,15 +894,15 @@ FROM p GROUP BY player_id HAVING count(*) >= 2
 """
 
 
-def distinct_players(details: DataFrame, games: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_players(details: DataFrame, games: DataFrame) -> DataFrame:
     g = current_games(games).select("game_id", "season")
     rows = details.join(g, ["game_id"], "inner")
     return rows.groupBy("team_id", "season").agg(
-        F.approx_count_distinct("player_id", rsd).cast("double").alias("approx_players"))
+        approx_distinct("player_id").alias("approx_players"))
 
 
 def team_distinct_players_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate number of distinct players per team and season (HyperLogLog++, well within 5%)."""
+    """Approximate number of distinct players per team and season (a HyperLogLog sketch, well within 5%, also for few players)."""
     return distinct_players(details_df(spark, source_dir), games_df(spark, source_dir))
 
 
@@ -922,7 +923,7 @@ def season_points_quantiles_approx(spark: SparkSession, source_dir: str) -> Data
 
 def domain_report(games: DataFrame, details: DataFrame, players: DataFrame, credits: DataFrame) -> DataFrame:
     """Values outside their allowed domain in the raw tables (NULL never violates)."""
-    minutes = r"^[0-9]{1,2}:[0-5][0-9]$"
+    minutes = r"\A[0-9]{1,2}:[0-5][0-9]\z"
     checks = [
         domain_violations(games, "games", "game_status_text",
                           ~F.col("game_status_text").isin("Final", "Final/OT", "PPD")),

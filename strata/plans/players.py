@@ -160,18 +160,15 @@ PLAYER_STATE_STEP_SQL = "SELECT * FROM (" + PLAYER_STATE_BACKFILL_SQL + ") WHERE
 def players_yearly_run(spark: SparkSession, source_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """Bring the tracking table up to ``season``, one stored season at a time.
 
-    Resumes after the last season of the unbroken stored run from the first
-    season.  Each season is written as a whole folder and marked complete
+    Seasons already stored stay as they are, also after a gap.  Each season is written as a whole folder and marked complete
     only after it commits, so a stop leaves a season missing, never
     partial, and a second run finds nothing to do.
     """
     table = tracking_table(spark, source_dir)
     have = set(store.stored_periods(spark, table, "year"))
-    nxt = FIRST_SEASON
-    while nxt in have and nxt <= season:
-        nxt += 1
-    for s in range(nxt, season + 1):
-        step_season(spark, source_dir, s)
+    for missing in range(FIRST_SEASON, season + 1):
+        if missing not in have:
+            step_season(spark, source_dir, missing)
     return store.read_periods(spark, table, "year", PLAYER_TRACKING, range(FIRST_SEASON, season + 1))
 
 

@@ -111,8 +111,6 @@ PLAYER_TRACKING = T.StructType([
     T.StructField("year", T.IntegerType()),
 ])
 
-QUALITY_CLASSES = ["star", "good", "average", "bad"]
-
 
 def column_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

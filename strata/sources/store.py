@@ -35,6 +35,11 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    fs, hpath = _path(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(hpath)}
+
+
 def period_folder(table: str, period: str, value: int) -> str:
     return f"{table.rstrip('/')}/{period}={value}"
 
@@ -69,10 +74,15 @@ def write_periods(df: DataFrame, table: str, period: str, periods: Iterable[int]
     """
     spark = df.sparkSession
     wanted = sorted(set(int(p) for p in periods))
+    before = {p: _files(spark, period_folder(table, period, p))
+              for p in stored_periods(spark, table, period) if p in wanted}
     (df.hint("rebalance", period).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(period)
        .parquet(table))
+    for value, files in before.items():
+        if _files(spark, period_folder(table, period, value)) == files:  # no rows any more, so Spark left it alone
+            write_period(spark.createDataFrame([], df.schema), table, period, value)
     for value in wanted:
         _touch(spark, f"{period_folder(table, period, value)}/{MARKER}")
 
