@@ -232,6 +232,12 @@ class LibraryEncoder(PairIndexEncoder):
                 self.known.clear()
             yield b"".join(map(self.known.__getitem__, (text or b"").split()))
 
+    def forget(self) -> None:
+        """Free the words kept so far."""
+        self.known.clear()
+        self.known_pieces.clear()
+        self.known_pieces.update(self.special)
+
     def _encode_word(self, word: bytes) -> bytes:
         if len(self.known_pieces) > MOST_PIECES:
             self.known_pieces.clear()

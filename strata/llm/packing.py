@@ -164,5 +164,6 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_token: int = 1
                     yield batch(False)
         if types:
             yield batch(True)
+        words.forget()  # the worker may go on to other work
 
     return docs.select("doc_id", "text").mapInArrow(packed, schema)
