@@ -27,7 +27,7 @@ STOP_SPACING = 32
 #: Stretches without a sentence's end may be cut at every so many tokens.
 LONGEST_STRETCH = 64
 #: The stream is cut in blocks of about this many tokens, which bounds a task's memory.
-BLOCK_TOKENS = 400_000
+BLOCK_TOKENS = 200_000
 
 
 def candidates(ids: np.ndarray, ends: np.ndarray, is_stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
