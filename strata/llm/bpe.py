@@ -33,7 +33,7 @@ FAR = regex.compile(r"[^\x00-\u052f\u1e00-\u1fff\u2010-\u206e\u20a0-\u20bf]")
 #: Texts are encoded in groups of about this many bytes.
 GROUP_BYTES = 1_000_000
 #: A task forgets its words, or pre-tokens, when it holds this many.
-MOST_WORDS, MOST_PIECES = 400_000, 150_000
+MOST_WORDS, MOST_PIECES = 500_000, 200_000
 
 
 def byte_letters() -> list[str]:
