@@ -2,9 +2,8 @@
 
 Two patterns are used.  Where the final table must equal a batch job over
 everything delivered (upserts, lifecycle tracking, distinct counts), each
-micro-batch is first landed under its batch id and then only the touched
-key buckets of the result are recomputed from all landed rows and replaced
-(``restate``).  Where Spark's own streaming state expresses the result
+micro-batch is merged into a compact stored state, and only the touched key
+buckets of the result are restated from it (``restate``).  Where Spark's own streaming state expresses the result
 (running counts and means, watermarked windows), the native stateful
 operators are used.  Both restart from their checkpoint without double
 counting.

@@ -1,18 +1,19 @@
-"""Land-and-restate micro-batches.
-
-For each micro-batch:
-
-1. the rows are written to a landing table partitioned by (bucket, batch_id),
-   replacing only that batch's folders, so a replayed batch lands the same
-   files again instead of adding copies;
-2. the buckets the batch touched (at most ``buckets`` values, so collecting
-   them is bounded) are re-read from the landing table with partition pruning;
-3. the job's batch function recomputes the result for those buckets from all
-   their landed rows, and the result's bucket folders are replaced.
-
-A key's result therefore always equals the batch job over every row of that
-key delivered so far, whatever the arrival order, batch split, lateness or
-restarts.  Work per micro-batch is proportional to the touched buckets.
+"""Merge micro-batches into a compact stored state.
+
+The state holds, per key bucket, the least that later rows need: the current
+row per key, one flag per player and season, or the distinct rows.  A job's
+``compact`` function makes it, and must give the same rows whether deliveries
+are compacted together or batch by batch.  For each micro-batch:
+
+1. the state of the buckets it touched is read, merged with the batch and
+   compacted again;
+2. the merged buckets are stored beside the ones they replace: every bucket
+   has two slots, and a batch writes the slot that it does not read.  A batch
+   that is stopped half way is replayed from the same earlier state;
+3. the job's result for those buckets is made from their state and replaced.
+
+Work per micro-batch follows the size of the batch and of the touched state,
+not the number of rows ever delivered.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.store import exists
+
 BUCKET = "bucket"
+SLOT = "slot"
 BATCH = "batch_id"
+BUCKETS = 64
 
 
 def bucket_of(cols: Sequence[str], buckets: int):
@@ -32,48 +37,64 @@ def bucket_of(cols: Sequence[str], buckets: int):
 
 
 class Restater:
-    """``foreachBatch`` function that lands a batch and restates its buckets."""
+    """``foreachBatch`` function that merges a batch into the state and restates its buckets."""
 
-    def __init__(self, landing: str, output: str, key_cols: Sequence[str], buckets: int,
-                 recompute: Callable[[DataFrame], DataFrame], input_schema: T.StructType):
-        self.landing, self.output = landing, output
+    def __init__(self, root: str, key_cols: Sequence[str], buckets: int, compact: Callable[[DataFrame], DataFrame],
+                 result: Callable[[DataFrame], DataFrame], state_schema: T.StructType):
+        self.state, self.output = f"{root}/state", f"{root}/output"
         self.key_cols, self.buckets = list(key_cols), buckets
-        self.recompute, self.input_schema = recompute, input_schema
+        self.compact, self.result = compact, result
+        self.columns = state_schema.fieldNames()
+        self.stored_schema = T.StructType(state_schema.fields + [
+            T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType()),
+            T.StructField(SLOT, T.IntegerType())])
+
+    def stored(self, spark: SparkSession, touched: list[int]) -> DataFrame:
+        return spark.read.schema(self.stored_schema).parquet(self.state).where(F.col(BUCKET).isin(touched))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = batch.withColumn(BUCKET, bucket_of(self.key_cols, self.buckets)) \
-                      .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        (landed.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET, BATCH).parquet(self.landing))
-        touched = [r[0] for r in landed.select(BUCKET).distinct().collect()]
+        bucket = bucket_of(self.key_cols, self.buckets)
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
         if not touched:
             return
-        schema = T.StructType(self.input_schema.fields + [T.StructField(BUCKET, T.IntegerType()),
-                                                          T.StructField(BATCH, T.LongType())])
-        rows = (spark.read.schema(schema).parquet(self.landing).where(F.col(BUCKET).isin(touched))
-                .select(*self.input_schema.fieldNames()))
-        result = self.recompute(rows).withColumn(BUCKET, bucket_of(self.key_cols, self.buckets))
-        (result.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET).parquet(self.output))
-
-
-def run_restating(spark: SparkSession, stream: DataFrame, root: str, key_cols: Sequence[str],
-                  recompute: Callable[[DataFrame], DataFrame], input_schema: T.StructType,
-                  buckets: int = 16, trigger_once: bool = True, name: str = "restate") -> str:
-    """Run ``stream`` through a :class:`Restater` under ``root`` and return the
-    output folder.  ``root`` holds the checkpoint, landing and output."""
-    landing, output, checkpoint = f"{root}/landing", f"{root}/output", f"{root}/checkpoint"
-    fn = Restater(landing, output, key_cols, buckets, recompute, input_schema)
-    writer = stream.writeStream.queryName(name).foreachBatch(fn).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    query = writer.start()
+        rows, in_first = batch.select(*self.columns), []
+        if exists(spark, self.state):
+            earlier = self.stored(spark, touched).where(F.col(BATCH) < batch_id)
+            slots = dict(earlier.groupBy(BUCKET).agg(F.max_by(SLOT, BATCH)).collect())
+            in_first = [b for b, slot in slots.items() if slot == 0]
+            in_second = [b for b, slot in slots.items() if slot == 1]
+            current = ((F.col(SLOT) == 0) & F.col(BUCKET).isin(in_first)
+                       | (F.col(SLOT) == 1) & F.col(BUCKET).isin(in_second))
+            rows = rows.unionByName(self.stored(spark, touched).where(current).select(*self.columns))
+        merged = (self.compact(rows).select(*self.columns).withColumn(BATCH, F.lit(batch_id).cast("long"))
+                  .withColumn(BUCKET, bucket)
+                  .withColumn(SLOT, F.when(F.col(BUCKET).isin(in_first), 1).otherwise(0)))
+        replace(merged, self.state, [BUCKET, SLOT])
+        state = self.stored(spark, touched).where(F.col(BATCH) == batch_id).select(*self.columns)
+        replace(self.result(state).withColumn(BUCKET, bucket), self.output, [BUCKET])
+
+
+def replace(rows: DataFrame, table: str, parts: list[str]) -> None:
+    """Replace the partitions of ``table`` that ``rows`` holds; others stay."""
+    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(table))
+
+
+def run_restating(stream: DataFrame, root: str, key_cols: Sequence[str], compact: Callable[[DataFrame], DataFrame],
+                  result: Callable[[DataFrame], DataFrame], state_schema: T.StructType,
+                  buckets: int = BUCKETS, name: str = "restate") -> str:
+    """Run ``stream`` through a :class:`Restater` until its available rows are
+    processed and return the output folder.  ``root`` holds the checkpoint,
+    state and output; continue with the same ``buckets``."""
+    merge = Restater(root, key_cols, buckets, compact, result, state_schema)
+    query = (stream.writeStream.queryName(name).foreachBatch(merge)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return output
+    return merge.output
 
 
 def read_output(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    from strata.sources.store import exists
     if not exists(spark, output):
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from builders import credits_df, details_df, games_df, panel_df
 from strata.plans import films, players
 from strata.streaming import jobs
+from strata.streaming.restate import Restater, read_output
 
 UTC = dt.timezone.utc
 
@@ -51,6 +52,29 @@ def test_credit_upsert_restarts_and_ignores_older_rows(spark, scratch):
     assert sorted_rows(again) == sorted_rows(out)
 
 
+def test_batches_read_the_merged_state_and_not_earlier_rows(spark, scratch):
+    rows = [(1, 10, 100, "P", 10), (1, 20, 200, "R", 7)]
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    for _ in range(4):
+        deliver(details_df(spark, rows), src)
+    out = jobs.team_points_stream(spark, src, work, buckets=2, files_per_batch=1)
+    assert {(r.team_id, r.rows, r.pts) for r in out.collect()} == {(10, 1, 10), (20, 1, 7)}
+    state = spark.read.parquet(f"{work}/state")
+    assert state.count() == 4  # two rows in each of the two slots, after eight were delivered
+    assert {r.batch_id for r in state.collect()} == {2, 3}
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    b1, b2, b3 = credit_batches(spark)
+    compact = lambda rows: films.clean_credits(rows)[0]
+    merge = Restater(scratch, ["actorid", "filmid"], 4, compact, lambda state: state, b1.schema)
+    for batch_id, batch in enumerate([b1, b2, b2, b3]):
+        merge(batch, batch_id)
+        merge(batch, batch_id)
+    out = read_output(spark, merge.output, b1.schema)
+    assert sorted_rows(out) == sorted_rows(compact(b1.unionByName(b2).unionByName(b3)))
+
+
 def test_credit_yearly_counts_late_rows_once(spark, scratch):
     b1, b2, b3 = credit_batches(spark)
     src, work = f"{scratch}/src", f"{scratch}/work"
