@@ -367,3 +367,35 @@ SELECT player_name, yearly_active_state, CAST(min(year) AS INTEGER) AS start_yea
        CAST(max(year) AS INTEGER) AS end_year, count(*) AS seasons
 FROM r GROUP BY player_name, yearly_active_state, run
 """
+
+
+def cohort_retention(rows: DataFrame, start: int = FIRST_SEASON, end: int = LAST_SEASON) -> DataFrame:
+    """Players by first active season, and how many of them are active in
+    that and every later season up to ``end``."""
+    flags = period_flags(rows.where(F.col("current_season").between(start, end)), PLAYER_PANEL)
+    active = flags.where("is_active").withColumn(
+        "cohort", F.min("current_season").over(Window.partitionBy("player_name")))
+    counts = active.groupBy("cohort", "current_season").agg(F.count(F.lit(1)).alias("active"))
+    sizes = counts.where(F.col("current_season") == F.col("cohort")).select(
+        "cohort", F.col("active").alias("players"),
+        F.explode(F.sequence(F.col("cohort"), F.lit(end))).alias("current_season"))
+    out = sizes.join(counts, ["cohort", "current_season"], "left").withColumn(
+        "active", F.coalesce("active", F.lit(0)).cast("long"))
+    return out.select("cohort", (F.col("current_season") - F.col("cohort")).cast("int").alias("seasons_since"),
+                      "players", "active", (F.col("active") / F.col("players")).alias("retention"))
+
+
+def player_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entry season, the share of its players active in that and each later season."""
+    return cohort_retention(panel(spark, source_dir))
+
+
+PLAYER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT player_name, current_season AS s FROM players WHERE current_season BETWEEN 1996 AND 2022
+           GROUP BY ALL HAVING bool_or(is_active)),
+c AS (SELECT player_name, min(s) AS cohort FROM a GROUP BY player_name),
+g AS (SELECT c.cohort, r.y, c.player_name FROM c, range(c.cohort, 2023) r(y))
+SELECT g.cohort, CAST(g.y - g.cohort AS INTEGER) AS seasons_since, count(*) AS players, count(a.s) AS active,
+       count(a.s) / count(*) AS retention
+FROM g LEFT JOIN a ON a.player_name = g.player_name AND a.s = g.y GROUP BY g.cohort, g.y
+"""

@@ -29,7 +29,7 @@ from strata.sources.store import exists
 BUCKET = "bucket"
 SLOT = "slot"
 BATCH = "batch_id"
-BUCKETS = 64
+BUCKETS = 16
 
 
 def bucket_of(cols: Sequence[str], buckets: int):
