@@ -37,7 +37,16 @@ WINDOW, GRAM = 100, 32
 LONGEST = 256
 #: Entries are looked through for repeats in groups of about this many before they are sent.
 GROUP_ENTRIES = 200_000
-_TIES = 1 << 14
+#: A span holds the document's tie-breaker from this bit on, and below it the first window from bit 9 on.
+_TIE_BIT = 40
+_TIES, _STARTS = 1 << 63 - _TIE_BIT, 1 << _TIE_BIT - 9
+
+
+def differs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first or differs from the one before it."""
+    out = np.ones(len(columns[0]), bool)
+    out[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return out
 
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
@@ -91,6 +100,7 @@ def _file_entries(docs: DataFrame) -> DataFrame:
     windows less one, and whether it is looped, so that spans sort by position.
     ``same`` hashes the stretch's text.  Repeats found here need no partner any
     more, so they get a key of their own and don't crowd a common passage's task.
+    A row that comes again has the same entries, which don't repeat each other.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +111,9 @@ def _file_entries(docs: DataFrame) -> DataFrame:
             key, same, doc, span = (np.concatenate(x) for x in zip(*group)) if group else (np.array([], np.int64),) * 4
             key, same = key.view(np.int64).copy(), same.view(np.int64)
             order = np.lexsort((span, doc, same, key))
-            repeat = np.zeros(len(key), bool)
-            repeat[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (same[order[1:]] == same[order[:-1]])
+            order = order[differs(*(c[order] for c in (key, same, doc, span)))]
+            key, same, doc, span = (c[order] for c in (key, same, doc, span))
+            repeat = ~differs(key, same)
             key[repeat] ^= span[repeat] * 0x9E3779B1 + doc[repeat]
             group.clear()
             return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, same, doc, span, repeat)],
@@ -114,7 +125,7 @@ def _file_entries(docs: DataFrame) -> DataFrame:
                 same = np.array([xxh64_intdigest(text[a:b]) for a, b in
                                  zip(start.tolist(), (start + count + WINDOW - 1).tolist())], np.uint64)
                 group.append((key, same, np.full(len(key), doc),
-                              tie << 49 | start << 9 | (count - 1) << 1 | looped))
+                              tie << _TIE_BIT | start << 9 | (count - 1) << 1 | looped))
                 size += len(key)
                 if size > GROUP_ENTRIES:
                     yield flush()
@@ -130,9 +141,10 @@ def _shared(entries: DataFrame) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
-            key, same, doc, span, repeat = (c.to_numpy() for c in group.columns)
-            new_key = np.concatenate([[True], key[1:] != key[:-1]])
-            new_text = new_key | np.concatenate([[True], same[1:] != same[:-1]])
+            columns = [c.to_numpy() for c in group.columns]
+            once = differs(*columns[:4])
+            key, same, doc, span, repeat = (c[once] for c in columns)
+            new_key, new_text = differs(key), differs(key, same)
             starts = np.flatnonzero(new_key)
             texts = np.repeat(np.add.reduceat(new_text.astype(np.int64), starts), np.diff(np.append(starts, len(key))))
             repeat = repeat | ~new_text
@@ -206,7 +218,7 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray) -> np.ndarray:
 
 def _partly_repeated(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """``(doc, tie, start, end)`` of repeats inside stretches that agree in part."""
-    wanted = (shared.where("not repeat").groupBy("doc", F.shiftright("span", 49).alias("tie"))
+    wanted = (shared.where("not repeat").groupBy("doc", F.shiftright("span", _TIE_BIT).alias("tie"))
               .agg(F.collect_list(F.struct("key", "span")).alias("parts")))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +226,7 @@ def _partly_repeated(docs: DataFrame, shared: DataFrame) -> DataFrame:
             keys, docs, spans, parts = [], [], [], []
             for doc, text, wanted in zip(*batch.columns):
                 text, span = text.as_py(), wanted.values.field("span").to_numpy()
-                start, count = span >> 9 & (1 << 40) - 1, (span >> 1 & LONGEST - 1) + 1
+                start, count = span >> 9 & _STARTS - 1, (span >> 1 & LONGEST - 1) + 1
                 parts += [text[a:b] for a, b in zip(start.tolist(), (start + count + WINDOW - 1).tolist())]
                 keys.append(wanted.values.field("key").to_numpy())
                 docs.append(np.full(len(span), doc.as_py()))
@@ -228,17 +240,18 @@ def _partly_repeated(docs: DataFrame, shared: DataFrame) -> DataFrame:
         for group in whole_groups(batches):
             doc, span = group.column("doc").to_numpy(), group.column("span").to_numpy()
             order = np.lexsort((span, doc))  # windows are numbered from the earliest
+            order = order[differs(doc[order], span[order])]
             doc, span = doc[order], span[order]
             counts = (span >> 1 & LONGEST - 1) + 1
             again = repeated_windows(group.column("part").take(pa.array(order)).to_pylist(), counts)
             entry = np.repeat(np.arange(len(doc)), counts)
-            start = np.repeat(span >> 9 & (1 << 40) - 1, counts) + np.arange(len(again)) - np.repeat(
+            start = np.repeat(span >> 9 & _STARTS - 1, counts) + np.arange(len(again)) - np.repeat(
                 np.cumsum(counts) - counts, counts)
             entry, start = entry[again], start[again]
             new = np.concatenate([[True], (np.diff(entry) != 0) | (np.diff(start) != 1)])[:len(entry)]
             last = np.concatenate([new[1:], [True]])[:len(entry)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (doc[entry[new]], span[entry[new]] >> 49, start[new], start[last] + WINDOW)],
+                [pa.array(x) for x in (doc[entry[new]], span[entry[new]] >> _TIE_BIT, start[new], start[last] + WINDOW)],
                 ["doc", "tie", "start", "end"])
 
     return (docs.join(wanted, ["doc", "tie"]).select("doc", F.col("text").cast("binary"), "parts")
@@ -308,13 +321,15 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     count as documents of their own, in a fixed order, and equal ones as one.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc"),
+    # any number of texts may lack an id, so the least ids tell them apart too
+    without_id = F.lit(-2**63) + F.shiftrightunsigned(F.xxhash64("text"), 32)
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), without_id).alias("doc"),
                         F.pmod(F.xxhash64("text"), F.lit(_TIES)).alias("tie"), "text", row.alias("row"))
     texts = keyed.select("doc", "tie", "text")
     shared = materialize(_shared(_file_entries(texts)))
-    start = F.shiftright("span", 9).bitwiseAND((1 << 40) - 1)
+    start = F.shiftright("span", 9).bitwiseAND(_STARTS - 1)
     whole = shared.where("repeat").select(
-        "doc", F.shiftright("span", 49).alias("tie"), start.alias("start"),
+        "doc", F.shiftright("span", _TIE_BIT).alias("tie"), start.alias("start"),
         (start + F.shiftright("span", 1).bitwiseAND(LONGEST - 1) + WINDOW).alias("end"))
     runs = (whole.unionByName(_partly_repeated(texts, shared)).groupBy("doc", "tie")
             .agg(merged(F.array_sort(F.collect_list(F.struct("start", "end")))).alias("repeats")))

@@ -152,6 +152,16 @@ def test_repeats_match_brute_force(spark):
         assert bytes(row.kept or b"") == bytes(x for x, g in zip(text, gone) if not g), row.doc_id
 
 
+def test_rows_delivered_twice_keep_their_text(spark):
+    rnd = random.Random(5)
+    passage, *rest = ("".join(rnd.choice("abcdef ") for _ in range(200)) for _ in range(5))
+    texts = [(None, rest[0]), (None, rest[1]), (7, passage + rest[2]), (8, rest[3] + passage)]
+    for parts in (1, 8):  # copies in one task and in several
+        docs = spark.createDataFrame(texts * 2, "doc_id long, text string").repartition(parts)
+        kept = suffixes.cut_repeats(docs).select("doc_id", suffixes.kept_text(F.col("text"), F.col("repeats")))
+        assert Counter(map(tuple, kept.collect())) == Counter([*texts[:3], (8, rest[3])] * 2)
+
+
 def test_url_rules_and_model(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = [None, "no scheme", "http://A.Example.NET/en/1?x=1", "https://b.net/de", "http://c.net", "http://xnet/en/", "ftp://q.org/a#b"]
