@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content a browser does not show as text.
 UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist".split())
+#: Start tags that leave an open head open; any other one begins the body.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks set off by an empty line, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = SPACED | frozenset(
@@ -72,7 +74,13 @@ class _TreeBuilder(HTMLParser):
         if found:
             del self.open[found:]
 
+    def _end_head(self) -> None:
+        while self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCK:
             self._close(("p",), PARAGRAPH_SCOPE)
         if tag in CLOSES:
@@ -95,6 +103,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag == "br":
+            self._end_head()
             self.open[-1].children.append(_Node("br"))
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
@@ -105,6 +114,8 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

@@ -23,6 +23,12 @@ def test_page_layout():
     assert html_text.render("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("body", ["<body><p>seen", "<p>seen", "seen", "<b>seen</b>", "</head><body>seen"])
+def test_head_ends_where_the_body_begins(body):
+    head = "<html><head>\n<meta charset=utf-8><title>no</title> <style>no</style><noscript><p>no</noscript>\n"
+    assert html_text.render(head + body) == "seen"
+
+
 def test_quality_counts_and_bound():
     text = "a b c x\na b c y\na b c x\n\n# Z!"
     counts = dict(zip(quality.COUNTS, quality.count_text(text.encode())))
