@@ -22,11 +22,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    prints = materialize(docs.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint")))
-    kept = (simhash.near_duplicates(prints).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    """One document of each group of near copies: the one with the smallest id (NULL first).
+
+    Of different texts under that id, the one with the least hash stays, and a
+    row delivered again goes.
+    """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    prints = materialize(docs.select(identity.alias("doc_id"), simhash.fingerprint(F.col("text")).alias("fingerprint")))
+    kept = (simhash.near_duplicates(prints).where(F.col("doc_id") == F.col("component_id"))
             .select(F.col("doc_id").alias("kept")))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
+    return (docs.withColumn("identity", identity).join(kept, F.col("identity") == F.col("kept"), "left_semi")
+            .dropDuplicates(["identity"]).drop("identity"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

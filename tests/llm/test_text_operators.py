@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from strata.llm import (bpe, html_text, lattice, packing, quality, simhash, spotsigs, suffixes, token_counts,
                         url_filter)
 
@@ -113,6 +114,14 @@ def test_near_duplicates_link_every_close_pair(spark, shard_rows):
     assert [r.component_id for r in got] == want
 
 
+def test_one_document_stays_of_each_group(spark):
+    a, b, c, d, e = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcde")
+    rows = [(None, a), (None, a), (None, b), (3, d), (3, d), (3, a), (4, e), (5, e), (5, c), (6, c), (3, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (3, d), (4, e), (5, c)])
+
+
 def test_packing_places_each_token_once(docs, word_file):
     library = Tokenizer.from_file(word_file)
     ids = {r.doc_id: library.encode(r.text or "", add_special_tokens=False).ids + [1] for r in docs.collect()}
