@@ -22,8 +22,6 @@ from strata.llm.bpe import LibraryEncoder, encoder, read_spec
 
 #: Penalties, in tokens of padding, for a cut at a sentence's end and elsewhere in a document.
 SENTENCE_CUT, FORCED_CUT = 2, 24
-#: Of the sentences that end within so many tokens, only the first may be followed by a cut.
-STOP_SPACING = 32
 #: Stretches without a sentence's end may be cut at every so many tokens.
 LONGEST_STRETCH = 64
 #: The stream is cut in blocks of about this many tokens, which bounds a task's memory.
@@ -35,8 +33,7 @@ def candidates(ids: np.ndarray, ends: np.ndarray, is_stop: np.ndarray) -> tuple[
 
     ``ends`` are the documents' ends; ``is_stop`` tells the tokens that end a sentence.
     """
-    stops = np.flatnonzero(is_stop[ids]) + 1
-    stops = np.union1d(stops[np.diff(stops // STOP_SPACING, prepend=-1) > 0], ends)
+    stops = np.union1d(np.flatnonzero(is_stop[ids]) + 1, ends)
     gaps = np.diff(stops, prepend=0)
     inner = (gaps - 1) // LONGEST_STRETCH
     first = np.repeat(stops - gaps, inner)
@@ -54,28 +51,27 @@ def best_cuts(cuts: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
     A window is padded to ``length`` unless it holds a power of two of tokens.
     """
     at = np.concatenate([[0], cuts])
-    exact: dict[int, list[int]] = {}  # windows that need no padding, by their end
-    index = np.full(int(at[-1]) + 1, -1)
+    index = np.full(int(at[-1]) + length, -1)  # the last ones stand for positions before the first
     index[at] = np.arange(len(at))
-    size = 1
-    while size < length:
-        later = np.flatnonzero(at >= size)
-        start = index[at[later] - size]
-        for j, i in zip(later[start >= 0].tolist(), start[start >= 0].tolist()):
-            exact.setdefault(j, []).append(i)
-        size *= 2
+    sizes = 1 << np.arange((length - 1).bit_length())
+    starts = index[at[1:, None] - sizes]
+    # windows that need no padding: their starts, in the order of their ends, and how many each end has
+    exact, counts = starts[starts >= 0].tolist(), (starts >= 0).sum(axis=1).tolist()
+    used = 0
     at, fees = at.tolist(), [0, *penalty.tolist()]
     cost, came = [0], [0]
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # (cost + position, index), ascending in both
-    for j in range(1, len(at)):
+    for j, n in enumerate(counts, 1):
         here = at[j]
         while at[queue[0][1]] < here - length:
             queue.popleft()
         least, start = queue[0]
         least += length - here
-        for i in exact.get(j, ()):
-            if cost[i] < least:
-                least, start = cost[i], i
+        if n:
+            for i in exact[used:used + n]:
+                if cost[i] < least:
+                    least, start = cost[i], i
+            used += n
         least += fees[j]
         cost.append(least)
         came.append(start)

@@ -138,6 +138,26 @@ def test_packing_places_each_token_once(docs, word_file):
     assert max(filled.values()) <= 64
 
 
+def test_packing_may_cut_after_every_sentence():
+    rnd = random.Random(6)
+    for _ in range(20):
+        ids = np.array([rnd.random() < 0.2 for _ in range(400)], int)  # 1 ends a sentence
+        ends = np.array([150, 400])
+        cuts, penalty = packing.candidates(ids, ends, np.array([False, True]))
+        assert set(np.flatnonzero(ids) + 1) <= set(cuts.tolist())
+        fees = dict(zip(cuts.tolist(), penalty.tolist()))
+
+        def price(start, end):
+            size = end - start
+            return fees[end] + (0 if size & (size - 1) == 0 else 64 - size)
+
+        least = {0: 0}
+        for end in fees:
+            least[end] = min(least[start] + price(start, end) for start in least if end - start <= 64)
+        found = packing.best_cuts(cuts, penalty, 64)
+        assert sum(price(a, b) for a, b in zip([0, *found], found)) == least[400]
+
+
 def test_spot_signatures(spark):
     rows = [(1, "The quick fox and the lazy dog"), (2, "the quick fox, and the LAZY dog"), (3, None), (4, "123"), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
