@@ -80,13 +80,16 @@ def document_spot_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
     The edited text ends with the start of the next document instead of its own
     last quarter.
     """
-    docs = table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = spotsigs.with_next(docs.withColumn("own", spotsigs.signatures(F.col("text"))), "doc_id", ["text", "own"])
+    docs = table(spark, source_dir, "documents")
+    common = spotsigs.common_words(docs)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = spotsigs.signatures(F.col("text"), common)
+    pairs = spotsigs.with_next(docs.withColumn("own", own), "doc_id", ["text", "own"])
     n = F.length("text")
     cut = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next.text", F.lit(1), cut))
     pairs = pairs.select("doc_id", n.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"), "own",
-                         spotsigs.signatures(edited).alias("edited"), F.col("next.own").alias("following"))
+                         spotsigs.signatures(edited, common).alias("edited"), F.col("next.own").alias("following"))
     return pairs.select("doc_id", "n_chars", "edited_sha256", spotsigs.fingerprint(F.col("own")).alias("fingerprint"),
                         spotsigs.fingerprint(F.col("edited")).alias("edited_fingerprint"),
                         spotsigs.likeness(F.col("own"), F.col("edited")).alias("near_edited"),

@@ -14,11 +14,26 @@ from pyspark.sql import functions as F
 
 from strata.sources.store import materialize
 
-#: Common words of English, German, French and Spanish; each starts a chain and is skipped within one.
-COMMON = ("a an and are as at be by for from in is it of on or that the this to was with "
-          "als auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
-          "au ce dans du est et la le les par pas pour que qui sur un une "
-          "al con de del el en las lo los para por se su y").split()
+#: Ends of lines and of sentences in many scripts.
+STOPS = r"[\n.!?…。！？｡।؟۔։።]"
+#: Letters of scripts written without spaces; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Without a common word or stop, a new chain starts after this many words.
+LONGEST_STRETCH = 4
+
+
+def _spaced(text: Column) -> Column:
+    """Lower-case text in which every word stands apart; NULL counts as empty."""
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"({UNSPACED})", " $1 ")
+
+
+def common_words(docs: DataFrame, most: int = 20, least: int = 100) -> list[str]:
+    """The ``most`` frequent words of each ``lang`` over all texts; each occurs ``least`` times or more."""
+    words = docs.select("lang", F.explode(F.split(_spaced(F.col("text")), r"[^\p{L}]+")).alias("word"))
+    counts = words.where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= most)
+    return sorted({row.word for row in frequent.select("word").collect()})
 
 
 def one_of(words: list[str]) -> str:
@@ -30,17 +45,20 @@ def one_of(words: list[str]) -> str:
     return f"(?:{branches})" + "?" * ("" in rest) if branches else ""
 
 
-def signatures(text: Column, chain: int = 2) -> Column:
+def signatures(text: Column, common: list[str], chain: int = 2) -> Column:
     """Sorted distinct hashes of a text's chains, as ``array<int>``.
 
-    A chain is the content words, ``chain`` at most, between a common word and
-    the next one.  The start of a line counts as a common word.  A text without
-    letters has one hash, of itself; NULL counts as empty.
+    A chain is the content words, ``chain`` at most, between a word of ``common``
+    and the next one.  Starts of lines and sentences count as common words, and
+    long stretches without any are divided, so chains come from all parts of a
+    text in any language.  A text without chains has one hash, of itself; NULL
+    counts as empty.
     """
-    common = rf"\n|(?<!\p{{L}}){one_of(COMMON)}(?!\p{{L}})"
-    first = rf"^[^\p{{L}}]*(\p{{L}}+(?:[^\p{{L}}]+\p{{L}}+){{0,{chain - 1}}})"
-    text = F.lower(F.coalesce(text, F.lit("")))
-    chains = F.filter(F.transform(F.split(text, common), lambda x: F.regexp_extract(x, first, 1)), lambda x: x != "")
+    starts = STOPS + (rf"|(?<!\p{{L}}){one_of(common)}(?!\p{{L}})" if common else "")
+    more = r"(?:[^\p{L}]+\p{L}+)"
+    part = rf"(\p{{L}}+{more}{{0,{chain - 1}}}){more}{{0,{max(0, LONGEST_STRETCH - chain)}}}"
+    text = _spaced(text)
+    chains = F.flatten(F.transform(F.split(text, starts), lambda x: F.regexp_extract_all(x, F.lit(part), F.lit(1))))
     hashes = F.array_sort(F.array_distinct(F.transform(chains, lambda x: F.hash(x))))
     return F.coalesce(F.nullif(hashes, F.array().cast("array<int>")), F.array(F.hash(text)))
 

@@ -161,12 +161,25 @@ def test_packing_may_cut_after_every_sentence():
 def test_spot_signatures(spark):
     rows = [(1, "The quick fox and the lazy dog"), (2, "the quick fox, and the LAZY dog"), (3, None), (4, "123"), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: r.s for r in docs.select("doc_id", spotsigs.signatures(F.col("text")).alias("s")).collect()}
+    got = {r.doc_id: r.s for r in docs.select("doc_id", spotsigs.signatures(F.col("text"), ["and", "the"]).alias("s")).collect()}
     assert got[3] == got[5] != got[4] and len(got[1]) == 2
     following = spotsigs.with_next(docs, "doc_id", ["text"], 2).select("doc_id", "next.text").collect()
     assert dict(map(tuple, following)) == {1: rows[1][1], 2: None, 3: "123", 4: "", 5: rows[0][1]}
 
 
+def test_spot_signatures_see_edits_in_any_language(spark):
+    # made-up one-line texts that begin alike and differ later
+    pairs = [("ru", "Старый дом и сад стоят у реки и мост", "Старый дом и лес растет у моря и скала"),
+             ("zh", "今天天气很好我们去公园散步", "今天天气很好他想在家里读书"),
+             ("el", "Παλιό σπίτι κοντά ποτάμι μεγάλο δάσος", "Παλιό σπίτι κοντά ποτάμι μικρή πόλη")]
+    docs = spark.createDataFrame(pairs, "lang string, text string, other string")
+    common = spotsigs.common_words(docs, least=2)
+    assert "и" in common and "дом" not in common
+    for words in (common, []):
+        a, b = (spotsigs.signatures(F.col(c), words) for c in ("text", "other"))
+        assert all(0 < row[0] < 1 for row in docs.select(spotsigs.likeness(a, b)).collect())
+
+
 def test_repeats_match_brute_force(spark):
     rnd = random.Random(4)
     passage = "".join(rnd.choice("abcdé ") for _ in range(300))
