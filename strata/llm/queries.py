@@ -6,11 +6,28 @@ Each function takes ``(spark, source_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, html_text, lattice, packing, quality, simhash, spotsigs, suffixes, token_counts, url_filter
+from strata.llm import (
+    bpe,
+    hard_negatives,
+    html_text,
+    lattice,
+    packing,
+    quality,
+    simhash,
+    spotsigs,
+    suffixes,
+    token_counts,
+    token_files,
+    url_filter,
+    vectors,
+    whitening,
+)
+from strata.session import checkpoint_dir
 from strata.sources.store import materialize
 
 
@@ -122,3 +139,41 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("n_removed"),
                       F.size("repeats").cast("long").alias("n_spans"),
                       F.sha2(suffixes.kept_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, fitted on all of them.
+
+    Entries are first rounded down to multiples of 1/64 and shifted, so sums over them are exact.
+    """
+    rows = table(spark, source_dir, "embeddings").where(vectors.is_finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = materialize(rows.select("vec_id", whole.alias("vector")))
+    model = whitening.fit(rows, "vector", 32)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    out = rows.select("vec_id", model.apply(F.col("vector")).alias("out"))
+    return (out.select("vec_id", "out.deviation", F.posexplode("out.whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's tokens lie in the token files of the whole collection, and their checksum."""
+    docs = table(spark, source_dir, "documents")
+    folder = f"{checkpoint_dir(spark)}/strata-tokens/{uuid.uuid4().hex}"
+    index = token_files.write_tokens(docs, tokenizer("byte_bpe_50k.json"), folder)
+    stored = token_files.read_tokens(index, docs.schema["doc_id"].dataType)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def embedding_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth embedding.
+
+    The label of every seventh row is made wrong on purpose, so that some near rows have another one.
+    """
+    rows = table(spark, source_dir, "embeddings").where(vectors.is_finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda c: F.floor(256 * c.cast("double")))
+    return hard_negatives.hard_negatives(
+        rows.select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector")), F.col("id") % 100 == 0)
