@@ -15,7 +15,7 @@ import heapq
 import json
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,12 +28,16 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
+from strata.llm.parts import groups, spread
+
 #: Letters beyond these scripts may be newer than the tokenizer's own tables, so it splits such texts itself.
 FAR = regex.compile(r"[^\x00-\u052f\u1e00-\u1fff\u2010-\u206e\u20a0-\u20bf]")
 #: Texts are encoded in groups of about this many bytes.
-GROUP_BYTES = 1_000_000
+GROUP_BYTES = 8_000_000
 #: A task forgets its words, or pre-tokens, when it holds this many.
 MOST_WORDS, MOST_PIECES = 500_000, 200_000
+#: A pair with so many positions is merged at all of them by array operations.
+MANY = 40
 
 
 def byte_letters() -> list[str]:
@@ -71,6 +75,10 @@ class PairIndexEncoder:
         for rank, (a, b) in enumerate(model["merges"]):
             self.merges.append((vocab[a], vocab[b], vocab[a + b]))
             self.rank[vocab[a] << 32 | vocab[b]] = rank
+        made = {merged: rank for rank, (_, _, merged) in enumerate(self.merges)}
+        # no merge makes a pair that should have gone first
+        self.ordered = len(made) == len(self.merges) and all(
+            max(made.get(a, -1), made.get(b, -1)) < rank for rank, (a, b, _) in enumerate(self.merges))
         self.pairs = np.array(sorted(self.rank), np.int64)
         self.ranks = np.array([self.rank[p] for p in self.pairs.tolist()], np.int64)
         self.known: dict[bytes, bytes] = {}
@@ -83,21 +91,25 @@ class PairIndexEncoder:
         data = np.frombuffer(b"".join(texts), np.uint8)
         start = self.inner[data]
         start[ends - 1] = self.last[data[ends - 1]]
-        ids: list[int] = start.tolist()
-        after = np.arange(1, len(ids) + 1)
-        after[ends - 1] = -1
-        before = np.arange(-1, len(ids) - 1)
-        before[np.concatenate([[0], ends[:-1]])] = -1
-        places = self._index(start, after)
-        after, before = after.tolist(), before.tolist()
+        following = np.arange(1, len(start) + 1)
+        following[ends - 1] = -1
+        previous = np.arange(-1, len(start) - 1)
+        previous[np.concatenate([[0], ends[:-1]])] = -1
+        # read and written one by one, and through the views all at once
+        ids, after, before = (array("q", x.tobytes()) for x in (start, following, previous))
+        views = [np.frombuffer(x, np.int64) for x in (ids, after, before)]
+        places: dict[int, array] = {}
+        active: list[int] = []
+        self._file(np.flatnonzero(following >= 0), views, places, active)
         rank, merges = self.rank.get, self.merges
-        active = list(places)
-        heapq.heapify(active)
         while active:
             r = heapq.heappop(active)
             left, right, merged = merges[r]
             found = places.pop(r)
-            found.sort()
+            if self.ordered and left != right and len(found) >= MANY:
+                self._file(self._merge(found, merges[r], *views), views, places, active)
+                continue
+            found = sorted(found)
             for k, i in enumerate(found):
                 if ids[i] != left:
                     continue  # a neighbouring merge has used this token
@@ -115,7 +127,7 @@ class PairIndexEncoder:
                         if q in places:
                             places[q].append(i)
                         else:
-                            places[q] = [i]
+                            places[q] = array("q", (i,))
                             heapq.heappush(active, q)
                 p = before[i]
                 if p >= 0:
@@ -125,29 +137,49 @@ class PairIndexEncoder:
                         if q in places:
                             places[q].append(p)
                         else:
-                            places[q] = [p]
+                            places[q] = array("q", (p,))
                             heapq.heappush(active, q)
                 if lower:  # the new pair goes first; the rest of this one waits
-                    places[r] = found[k + 1:]
+                    places[r] = array("q", found[k + 1:])
                     heapq.heappush(active, r)
                     break
-        merged_ids = np.array(ids, np.int64)
+        merged_ids = views[0]
         kept = merged_ids >= 0
         cuts = [0, *(np.cumsum(kept)[ends - 1] * 4).tolist()]
         out = merged_ids[kept].astype("<u4").tobytes()
         return [out[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _index(self, ids: np.ndarray, after: np.ndarray) -> dict[int, list[int]]:
-        """Positions of every mergeable pair, by the pair's rank."""
-        at = np.flatnonzero(after >= 0)
-        pairs = ids[at] << 32 | ids[at + 1]
+    @staticmethod
+    def _merge(found: array, merge: tuple[int, int, int], ids: np.ndarray, after: np.ndarray,
+               before: np.ndarray) -> np.ndarray:
+        """Merge one pair of two different tokens at all its positions, and return where new pairs begin."""
+        left, right, merged = merge
+        at = np.unique(np.frombuffer(found, np.int64))
+        at = at[(ids[at] == left) & (after[at] >= 0)]
+        at = at[ids[after[at]] == right]
+        used = after[at]
+        ids[at], ids[used] = merged, -1
+        after[at] = following = after[used]
+        before[following[following >= 0]] = at[following >= 0]
+        previous = before[at]
+        return np.unique(np.concatenate([at[following >= 0], previous[previous >= 0]]))
+
+    def _file(self, at: np.ndarray, views: list[np.ndarray], places: dict[int, array], active: list[int]) -> None:
+        """Add the pairs that begin ``at`` these positions to the index, by the pairs' ranks."""
+        ids, after, _ = views
+        pairs = ids[at] << 32 | ids[after[at]]
         found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         known = self.pairs[found] == pairs
         at, ranks = at[known], self.ranks[found[known]]
         order = np.argsort(ranks, kind="stable")
         at, ranks = at[order], ranks[order]
         cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
-        return {int(ranks[c]): part.tolist() for c, part in zip(cuts, np.split(at, cuts[1:]))}
+        data = at.tobytes()
+        for r, a, b in zip(ranks[cuts].tolist(), (8 * cuts).tolist(), [*(8 * cuts[1:]).tolist(), len(data)]):
+            if r not in places:
+                places[r] = array("q")
+                heapq.heappush(active, r)
+            places[r].frombytes(data[a:b])
 
     def pieces(self, text: str) -> list[str]:
         """Pre-tokens and special tokens of a text, in order."""
@@ -167,36 +199,33 @@ class PairIndexEncoder:
         text = text.lower()
         return [text] if text.isalpha() else self.pattern.findall(text)
 
-    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
-        """The ids of each UTF-8 text (none for NULL), one text after the other.
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For groups of texts in turn: their ids, and how many each text has (none for NULL).
 
-        No token spans white space, so texts are looked up word by word.
+        No token spans white space, so the distinct words of a group are looked up.
         """
-        group: list[list[bytes]] = []
-        size = 0
-        for text in texts:
-            group.append((text or b"").split())
-            size += len(text or b"")
-            if size >= GROUP_BYTES:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, group: list[list[bytes]]) -> Iterator[bytes]:
+        for _, group in groups(texts.cast(pa.binary()).fill_null(b""), GROUP_BYTES):
+            split = pc.ascii_split_whitespace(group.cast(pa.string()))
+            words = split.flatten().cast(pa.binary()).dictionary_encode()
+            found = self.words(words.dictionary.to_pylist())
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            ids, begin = spread(np.frombuffer(b"".join(found), "<u4"), sizes, words.indices.to_numpy())
+            ends = np.asarray(split.offsets)
+            yield ids, np.diff(begin[ends - ends[0]])
+
+    def words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words."""
         if len(self.known) > MOST_WORDS:
             self.known = {}
         if len(self.known_pieces) > MOST_PIECES:
             self.known_pieces = dict(self.special)
-        new = [(w, self.pieces(w.decode("utf-8", "replace"))) for w in set().union(*group).difference(self.known)]
+        new = [(w, self.pieces(w.decode("utf-8", "replace"))) for w in words if w not in self.known]
         unseen = list({p for _, pieces in new for p in pieces if p not in self.known_pieces})
         if unseen:
             self.known_pieces.update(zip(unseen, self.encode_pieces(unseen)))
         find = self.known_pieces.__getitem__
         self.known.update((w, b"".join(map(find, pieces))) for w, pieces in new)
-        find = self.known.__getitem__
-        for words in group:
-            yield b"".join(map(find, words))
-
+        return list(map(self.known.__getitem__, words))
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether the token ends a sentence."""
@@ -226,11 +255,10 @@ class LibraryEncoder(PairIndexEncoder):
         self.known, self.known_pieces = _Words(self._encode_word), _Words(self._encode_piece)
         self.known_pieces.update(self.special)
 
-    def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
-        for text in texts:
-            if len(self.known) > MOST_WORDS:
-                self.known.clear()
-            yield b"".join(map(self.known.__getitem__, (text or b"").split()))
+    def words(self, words: list[bytes]) -> list[bytes]:
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        return list(map(self.known.__getitem__, words))
 
     def forget(self) -> None:
         """Free the words kept so far, and Arrow's unused buffers."""
@@ -272,10 +300,9 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(text: pa.Array) -> pa.Array:
-        parts = list(encoder(PairIndexEncoder, spec).encode(x.as_py() for x in text.cast(pa.binary())))
-        offsets = np.cumsum([0, *(len(x) // 4 for x in parts)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(parts), "<i4"), pa.int32()))
+        ids, counts = zip((np.array([], np.uint32), np.zeros(1, np.int64)), *encoder(PairIndexEncoder, spec).encode(text))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()),
+                                        pa.array(np.concatenate(ids).view(np.int32)))
 
     return ids(text)
 

@@ -8,7 +8,6 @@ gathered from the parts' ids by array operations.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +16,16 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from strata.llm.bpe import LETTERS
+from strata.llm.parts import byte_ends, spread
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space beyond ASCII.
 FAR_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-#: Texts are encoded in groups of about this many bytes.
-GROUP_BYTES = 16_000_000
 #: Longer parts are left to the tokenizers library, whose time doesn't grow with their square.
 LONG_PART = 500
 BREAK = b"\n"
 
 
-def byte_ends(texts: pa.Array) -> np.ndarray:
-    """Where each text of a binary array ends in its data, after the place where the first begins."""
-    return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-
-
-def groups(texts: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of a binary array of about ``size`` bytes, one text at least, and where they begin."""
-    ends, start = byte_ends(texts), 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, side="right")) - 1)
-        yield start, texts.slice(start, stop - start)
-        start = stop
-
-
 def part_bounds(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where joined texts can be cut so that each part is tokenized on its own.
 
@@ -104,11 +88,8 @@ class ByteLevelEncoder:
         parts = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
             None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         pool, sizes = self._encode_distinct(parts.dictionary)
-        place = parts.indices.to_numpy()
-        size = sizes[place]
-        stop = np.cumsum(size)
-        ids = pool[np.arange(stop[-1]) + np.repeat((np.cumsum(sizes) - sizes)[place] - (stop - size), size)]
-        return ids, np.diff(np.concatenate([[0], stop])[np.searchsorted(bounds, ends)])
+        ids, begin = spread(pool, sizes, parts.indices.to_numpy())
+        return ids, np.diff(begin[np.searchsorted(bounds, ends)])
 
     def _encode_distinct(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all parts in turn, and how many each has."""

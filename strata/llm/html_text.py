@@ -3,12 +3,14 @@
 A page is parsed into a tree (end tags that HTML lets authors omit are
 implied), invisible parts are skipped, and the rest is written line by line:
 paragraphs and headings stand apart by an empty line, list items carry a
-bullet or number and indent, table cells line up in columns.
+bullet or number and indent, table cells line up in columns, also where a cell
+spans several.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -41,20 +43,35 @@ CLOSES = {
 PARAGRAPH_SCOPE = ("table", "td", "th", "caption", "button", "object")
 #: Indentation stops growing at this depth, so deeply nested lists stay readable.
 DEEPEST_INDENT = 12
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+#: The most columns and rows that HTML lets a cell span.
+WIDEST, TALLEST = 1000, 65534
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 
 
 def _invisible(tag: str, attrs: dict) -> bool:
-    return (tag in UNSEEN or "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
+    return (tag in UNSEEN or "hidden" in attrs or bool(_NO_DISPLAY.search(attrs.get("style") or ""))
             or (tag == "dialog" and "open" not in attrs))
 
 
+def _visibility(attrs: dict) -> bool | None:
+    """What an element's style says about its own text and, unless they say otherwise, that of its children."""
+    found = _VISIBILITY.findall(attrs.get("style") or "")
+    return found[-1].lower() == "visible" if found else None
+
+
+def _number(text: str | None, default: int) -> int:
+    return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text or "") else default
+
+
 class _Node:
-    __slots__ = ("tag", "hidden", "start", "children")
+    __slots__ = ("tag", "hidden", "visible", "start", "span", "children")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
-        self.tag, self.hidden, self.start, self.children = tag, hidden, start, []
+    def __init__(self, tag: str, hidden: bool = False, visible: bool | None = None, start: int = 1,
+                 span: tuple[int, int] = (1, 1)):
+        self.tag, self.hidden, self.visible, self.start, self.span = tag, hidden, visible, start, span
+        self.children: list = []
 
 
 class _TreeBuilder(HTMLParser):
@@ -62,9 +79,17 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("#root")
         self.open = [self.root]
+        self.count: Counter[str] = Counter()  # open elements by name
+
+    def _end(self, place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        self.count.subtract(node.tag for node in self.open[place:])
+        del self.open[place:]
 
     def _close(self, tags: tuple, scope: tuple) -> None:
         """End the outermost open element of ``tags`` inside the nearest ``scope``."""
+        if not any(self.count[tag] for tag in tags):
+            return
         found = None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in scope:
@@ -72,11 +97,11 @@ class _TreeBuilder(HTMLParser):
             if self.open[i].tag in tags:
                 found = i
         if found:
-            del self.open[found:]
+            self._end(found)
 
     def _end_head(self) -> None:
         while self.open[-1].tag == "head":
-            self.open.pop()
+            self._end(-1)
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
@@ -88,26 +113,34 @@ class _TreeBuilder(HTMLParser):
         if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
             self._add(_Node("tr"))
         attrs = dict(attrs)
-        number = attrs.get("start") or ""
-        node = _Node(tag, _invisible(tag, attrs), int(number) if re.fullmatch(r"-?[0-9]{1,9}", number) else 1)
-        self._add(node)
+        span = (1, 1)
+        if tag in ("td", "th"):
+            span = (min(max(1, _number(attrs.get("colspan"), 1)), WIDEST),
+                    min(max(0, _number(attrs.get("rowspan"), 1)) or TALLEST, TALLEST))
+        self._add(_Node(tag, _invisible(tag, attrs), _visibility(attrs), _number(attrs.get("start"), 1), span))
         if tag in VOID:
-            self.open.pop()
+            self._end(-1)
 
     def handle_startendtag(self, tag, attrs):
+        """Only drawings and formulas, and elements inside them, end at ``/>``."""
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and (self.count["svg"] or self.count["math"]):
+            self._end(-1)
 
     def _add(self, node: _Node) -> None:
         self.open[-1].children.append(node)
         self.open.append(node)
+        self.count[node.tag] += 1
 
     def handle_endtag(self, tag):
         if tag == "br":
             self._end_head()
             self.open[-1].children.append(_Node("br"))
+        if not self.count[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._end(i)
                 return
             if self.open[i].tag in ("table", "td", "th") and tag not in ("table", "tr", "thead", "tbody", "tfoot",
                                                                         "body", "html"):
@@ -156,32 +189,56 @@ class _Page:
         self.marker = ""
 
 
-def _put_table(page: _Page, rows: list[list[str]]) -> None:
-    widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], len(cell))
+def _put_table(page: _Page, rows: list[list[tuple[str, int, int]]]) -> None:
+    """Write rows of cells, each with its text and the columns and rows that it spans."""
+    placed: list[list[tuple[int, str, int]]] = []
+    taken: dict[int, int] = {}  # columns that a cell further up still fills, and for how many rows
     for row in rows:
-        line = "  ".join(cell.ljust(widths[i]) for i, cell in enumerate(row)).rstrip()
+        filled = set(taken)
+        taken = {column: left - 1 for column, left in taken.items() if left > 1}
+        cells, column = [], 0
+        for text, wide, tall in row:
+            while column in filled:
+                column += 1
+            cells.append((column, text, wide))
+            if tall > 1:
+                taken |= dict.fromkeys(range(column, column + wide), tall - 1)
+            column += wide
+        placed.append(cells)
+    widths = [0] * max((column + wide for row in placed for column, _, wide in row), default=0)
+    for column, text, wide in sorted((cell for row in placed for cell in row), key=lambda cell: cell[2]):
+        room = sum(widths[column:column + wide]) + 2 * (wide - 1)
+        widths[column + wide - 1] += max(0, len(text) - room)
+    begins = [0]
+    for width in widths:
+        begins.append(begins[-1] + width + 2 * (width > 0))
+    for row in placed:
+        line = ""
+        for column, text, _ in row:
+            line = line.ljust(begins[column]) + text if text else line
         if line:
             page.put(line)
 
 
 def render(html: str | None) -> str | None:
-    """The visible text of one page; NULL stays NULL, a page without any is empty."""
+    """The visible text of one page; NULL stays NULL, a page without any is empty.
+
+    The time grows with the page's length, also for deeply nested elements.  Lists
+    nested more than ``DEEPEST_INDENT`` deep are not indented further.
+    """
     if html is None:
         return None
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    pages, tables, numbers, verbatim = [_Page()], [], [], 0
+    pages, tables, numbers, verbatim, shown = [_Page()], [], [], 0, [True]
     work: list = [(builder.root, False)]
     while work:
         node, leaving = work.pop()
         page = pages[-1]
         if isinstance(node, str):
-            page.text(node, verbatim > 0)
+            if shown[-1]:
+                page.text(node, verbatim > 0)
             continue
         tag = node.tag
         if not leaving:
@@ -190,7 +247,8 @@ def render(html: str | None) -> str | None:
             if tag in ("td", "th") and tables:
                 pages.append(_Page())
             elif tag == "br":
-                page.end_line(keep_empty=True)
+                if shown[-1]:
+                    page.end_line(keep_empty=True)
                 continue
             elif tag in BLOCK:
                 page.end_line(tag in SPACED and not (tag in ("ul", "ol") and numbers))
@@ -208,15 +266,17 @@ def render(html: str | None) -> str | None:
                 page.indent.append(" " * len(page.marker))
             elif tag == "pre":
                 verbatim += 1
+            shown.append(shown[-1] if node.visible is None else node.visible)
             work.append((node, True))
             work.extend((child, False) for child in reversed(node.children))
             continue
+        shown.pop()
         if tag in ("td", "th") and tables:
             page.end_line()
             pages.pop()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(" ".join(x.strip() for x in page.lines if x))
+            tables[-1][-1].append((" ".join(x.strip() for x in page.lines if x), *node.span))
             continue
         if tag == "table":
             page.end_line()

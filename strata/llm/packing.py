@@ -153,11 +153,12 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_token: int = 1
 
         for rows in batches:
             types = types or [rows.column(0).type, *[pa.int64()] * 5, pa.binary()]
-            texts = (x.as_py() for x in rows.column(1).cast(pa.binary()))
-            for doc_id, ids in zip(rows.column(0).to_pylist(), words.encode(texts)):
-                stream.add(doc_id, np.append(np.frombuffer(ids, "<u4"), np.uint32(end_token)))
-                if stream.size >= BLOCK_TOKENS:
-                    yield batch(False)
+            doc_ids = iter(rows.column(0).to_pylist())
+            for ids, counts in words.encode(rows.column(1)):
+                for own in np.split(ids, np.cumsum(counts)[:-1]):
+                    stream.add(next(doc_ids), np.append(own, np.uint32(end_token)))
+                    if stream.size >= BLOCK_TOKENS:
+                        yield batch(False)
         if types:
             yield batch(True)
         words.forget()  # the worker may go on to other work

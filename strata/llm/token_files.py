@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.bpe import encoder, read_spec
-from strata.llm.byte_level import ByteLevelEncoder, groups
+from strata.llm.byte_level import ByteLevelEncoder
+from strata.llm.parts import groups
 
 INDEX = T.StructType([T.StructField(name, kind) for name, kind in (
     ("path", T.StringType()), ("id_bits", T.IntegerType()), ("first_doc", T.LongType()), ("docs", T.LongType()),
     ("first_token", T.LongType()), ("tokens", T.LongType()))])
+#: Texts are encoded in groups of about this many bytes.
+GROUP_BYTES = 16_000_000
 #: Documents are read back in groups of about this many ids.
 READ_TOKENS = 2_000_000
 
@@ -70,7 +73,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_token: int =
             batch = first
             while batch is not None:
                 doc_ids.write_batch(pa.record_batch([batch.column(0)], ["doc_id"]))
-                for _, texts in groups(batch.column(1).fill_null("").cast(pa.binary())):
+                for _, texts in groups(batch.column(1).fill_null("").cast(pa.binary()), GROUP_BYTES):
                     ids, counts = words.encode(texts.cast(pa.string()))
                     ends = np.cumsum(counts)
                     ids_file.write(np.insert(ids.astype(kind), ends, end_token))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -24,6 +27,23 @@ def test_page_layout():
     assert html_text.render("<div>" * 5000 + "deep") == "deep"
 
 
+def test_page_parts_that_are_easily_lost():
+    assert html_text.render("<p>A <svg/>Hello</p>") == "A Hello"
+    assert html_text.render("<p>A<svg><path/><text>no</text><g/></svg>B") == "AB"
+    assert html_text.render("<div style='visibility:hidden'>no<br><b style='visibility: visible'>yes</b>no</div>") == "yes"
+    assert html_text.render("<div style='display:none'>no<b style='visibility: visible'>no</b></div>") == ""
+    for page in ("<div>" * 100_000 + "deep", "<b>" * 100_000 + "</i>" * 100_000 + "deep"):
+        began = time.process_time()
+        assert html_text.render(page) == "deep"
+        assert time.process_time() - began < 20
+
+
+def test_cells_that_span_others_keep_the_columns():
+    html = ("<table><tr><th rowspan=2>Name<th colspan=2>Points at home<th>Sum<tr><td>1<td>2<td>3"
+            "<tr><td>Alpha<td>44<td>5<td>49</table>")
+    assert html_text.render(html) == "Name   Points at home  Sum\n       1   2           3\nAlpha  44  5           49"
+
+
 @pytest.mark.parametrize("body", ["<body><p>seen", "<p>seen", "seen", "<b>seen</b>", "</head><body>seen"])
 def test_head_ends_where_the_body_begins(body):
     head = "<html><head>\n<meta charset=utf-8><title>no</title> <style>no</style><noscript><p>no</noscript>\n"
@@ -90,7 +110,29 @@ def test_likelihood_counts(docs, byte_file):
     for row, words in zip(rows, texts, strict=True):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in seen for w in words), n)
         assert row.base_score == pytest.approx(sum(math.log10((seen[w] + .5) / (n + .5 * (v + 1))) for w in words))
-        assert row.score < 0
+        assert row.score < 0 and row.spelled_score < 0
+
+
+def test_likelihoods_of_all_words_sum_to_one(spark, tmp_path):
+    """Over an alphabet of two letters and words of up to nine, longer ones have hardly any share."""
+    vocab = [lattice.START, "a", "b", "ab", lattice.START + "a"]
+    spec = {"version": "1.0", "truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
+            "pre_tokenizer": None, "post_processor": None, "decoder": None,
+            "model": {"type": "BPE", "vocab": {p: i for i, p in enumerate(vocab)},
+                      "merges": [["a", "b"], [lattice.START, "a"]]}}
+    file = tmp_path / "tiny.json"
+    file.write_text(json.dumps(spec))
+    words = ["".join(w) for n in range(10) for w in itertools.product("ab", repeat=n)]
+    seen = [("a ab b a", "x"), ("ab", "x"), ("b b", "y"), ("", "y"), ("a", None)] * 3
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(seen)]
+    rows += [(1000 + i, word, lang) for lang in ("x", "y", "z") for i, word in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = lattice.score_documents(docs, F.col("doc_id") >= 1000, str(file), frequent=2).where("held_out")
+    scored = docs.where("doc_id >= 1000").join(found, "doc_id").collect()
+    for lang in "xyz":  # no text in the last one was seen
+        score = {r.text: r.score for r in scored if r.lang == lang}
+        total = sum(10 ** (score[w] - score[""]) for w in words if w) + 10 ** score[""]  # each text ends with an empty word
+        assert total == pytest.approx(1, abs=3e-3)
 
 
 @pytest.mark.parametrize("shard_rows", [50_000, 40])

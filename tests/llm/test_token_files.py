@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strata.llm.bpe import read_spec
-from strata.llm.byte_level import ByteLevelEncoder, groups
+from strata.llm.byte_level import ByteLevelEncoder
+from strata.llm.parts import groups
 from strata.llm.token_files import TokenFile, read_tokens, write_tokens
 
 #: Made-up pieces of text that are easily cut at the wrong place.
