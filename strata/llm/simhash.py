@@ -2,8 +2,8 @@
 
 Fingerprints of 64 bits summarize a text's word shingles, and texts are linked
 when their fingerprints differ in few bits.  Links are found exactly, in two
-steps.  Fingerprints within ``d`` bits agree in one of ``d + 1`` bands of bits,
-so each band's value gathers a bucket of possible partners.  A bucket is
+steps.  Fingerprints within ``d`` bits agree in two of ``d + 2`` bands of bits, so
+the values of each two bands gather a bucket of possible partners.  A bucket is
 searched through a vantage-point tree: branches whose distance from the
 vantage point rules out a partner are skipped.  A bucket too large for one task
 is split into shards by the same distances, and fingerprints near a shard's
@@ -16,6 +16,7 @@ never pairs, so the work doesn't grow with the square of a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -147,9 +148,10 @@ def linked_groups(codes: np.ndarray, radius: int) -> list[np.ndarray]:
 
 def _buckets(codes: DataFrame, radius: int, shard_rows: int) -> DataFrame:
     """``(shard, code)``: every fingerprint in each shard where it may have partners."""
-    bounds = [64 * i // (radius + 1) for i in range(radius + 2)]
-    bands = F.array(*[F.shiftrightunsigned("code", a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(bounds, bounds[1:])])
-    banded = codes.select("code", F.posexplode(bands).alias("band", "value"))
+    bounds = [64 * i // (radius + 2) for i in range(radius + 3)]
+    bands = [(b - a, F.shiftrightunsigned("code", a).bitwiseAND((1 << (b - a)) - 1)) for a, b in zip(bounds, bounds[1:])]
+    pairs = [F.shiftleft(x, width).bitwiseOR(y) for (_, x), (width, y) in combinations(bands, 2)]
+    banded = codes.select("code", F.posexplode(F.array(*pairs)).alias("band", "value"))
     large = materialize(banded.groupBy("band", "value").agg(F.count("*").alias("n"), F.min("code").alias("vantage"))
                         .where(F.col("n") > shard_rows).drop("n"))
     marked = banded.join(large, ["band", "value"], "left").withColumn(
@@ -173,10 +175,11 @@ def near_groups(codes: DataFrame, radius: int, shard_rows: int = 50_000) -> Data
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups(keys: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
             found = []
-            cuts = np.flatnonzero(np.diff(keys)) + 1
-            for part in np.split(codes, cuts):
-                if len(part) > 1:
-                    found += linked_groups(part.view(np.uint64), radius)
+            begin = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+            end = np.append(begin[1:], len(keys))
+            shared = end - begin > 1
+            for a, b in zip(begin[shared].tolist(), end[shared].tolist()):
+                found += linked_groups(codes[a:b].view(np.uint64), radius)
             member = np.concatenate([g.view(np.int64) for g in found]) if found else np.array([], np.int64)
             group = np.repeat([g.view(np.int64).min() for g in found], [len(g) for g in found]).astype(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(member), pa.array(group)], ["v", "g"])

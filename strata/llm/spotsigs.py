@@ -20,6 +20,8 @@ STOPS = r"[\n.!?…。！？｡।؟۔։።]"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Without a common word or stop, a new chain starts after this many words.
 LONGEST_STRETCH = 4
+#: Rows are dealt into this many ranges at most.
+MOST_RANGES = 2000
 
 
 def _spaced(text: Column) -> Column:
@@ -76,26 +78,39 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(sizes < least, 0.0).otherwise(common / (F.size(a) + F.size(b) - common))
 
 
-def with_next(docs: DataFrame, order: str, columns: list[str], bucket_rows: int = 4000) -> DataFrame:
+def range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by binary search; -1 for NULL."""
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    if not steps:
+        return F.when(value.isNull(), -1).otherwise(0)
+    listed = F.array(*map(F.lit, bounds)).cast("array<long>")
+    found = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(listed, at + step - 1) <= value, at + step).otherwise(at))
+    return F.when(value.isNull(), -1).otherwise(found)
+
+
+def with_next(docs: DataFrame, order: str, columns: list[str], range_rows: int = 4000) -> DataFrame:
     """Adds ``next``, a struct of ``columns`` from the row that follows by the
     integer column ``order``; the first row follows the last.
 
-    Rows are dealt into ranges of ``order`` of about ``bucket_rows`` rows (more
-    where its values are dense), and each range also gets the first row of the
-    next one.  Rows with equal values are in the order of ``columns``; NULL
-    comes first.
+    Rows are dealt into ranges of ``order`` with about equally many rows, each
+    ``range_rows`` or more, and each range also gets the first row of the next one.
+    Rows with equal values are in the order of ``columns``; NULL comes first.
     """
-    n, low, high = docs.agg(F.count("*"), F.min(order), F.max(order)).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * bucket_rows // max(1, n))
-    docs = docs.withColumn("bucket", F.coalesce(F.floor((F.col(order) - F.lit(low or 0)) / width), F.lit(-1)))
-    every = Window.orderBy("bucket")  # a row for each range
-    firsts = docs.groupBy("bucket").agg(F.min(order).alias("first"))
-    last = firsts.agg(F.max("bucket")).first()[0]
-    firsts = materialize(firsts.select("first", F.coalesce(F.lag("bucket").over(every), F.lit(last)).alias("before")))
-    places = F.array(F.struct(F.col("bucket"), F.lit(False).alias("guest")),
-                     F.struct(F.col("before").alias("bucket"), F.lit(True).alias("guest")))
-    placed = (docs.join(firsts, docs[order].eqNullSafe(firsts["first"]), "left")
-              .withColumn("place", F.explode(F.filter(places, lambda x: x["bucket"].isNotNull())))
-              .drop("bucket", "first", "before"))
-    inside = Window.partitionBy("place.bucket").orderBy("place.guest", order, *columns)
-    return (placed.withColumn("next", F.lead(F.struct(*columns)).over(inside)).where("not place.guest").drop("place"))
+    count = min(MOST_RANGES, docs.count() // range_rows)
+    shares = [k / count for k in range(1, count)]
+    bounds = docs.agg(F.percentile_approx(order, shares, 10 * count)).first()[0] if shares else []
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       range_of(F.col(order), sorted(set(bounds or []))).alias("range"))
+    every = Window.orderBy("range")  # a row for each range
+    firsts = rows.groupBy("range").agg(F.min(f"row.{order}").alias("first"))
+    last = firsts.agg(F.max("range")).first()[0]
+    firsts = materialize(firsts.select("first", F.coalesce(F.lag("range").over(every), F.lit(last)).alias("before")))
+    places = F.array(F.struct(F.col("range"), F.lit(False).alias("guest")),
+                     F.struct(F.col("before").alias("range"), F.lit(True).alias("guest")))
+    placed = (rows.join(firsts, rows["row"][order].eqNullSafe(firsts["first"]), "left")
+              .select("row", F.explode(F.filter(places, lambda x: x["range"].isNotNull())).alias("place")))
+    values = [F.col(f"row.{c}") for c in columns]
+    inside = Window.partitionBy("place.range").orderBy("place.guest", f"row.{order}", *values)
+    following = F.lead(F.struct(*[v.alias(c) for v, c in zip(values, columns)])).over(inside)
+    return placed.withColumn("next", following).where("not place.guest").select("row.*", "next")

@@ -156,6 +156,17 @@ def test_near_duplicates_link_every_close_pair(spark, shard_rows):
     assert [r.component_id for r in got] == want
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["kept", "identity", "repeats", "row", "component_id", "fingerprint", "counts", "stratum"]
+    text = " ".join(f"w{k}" for k in range(80))
+    docs = spark.createDataFrame([(1, text, "en", "s", len(text), *names), (2, text + " x", "en", "s", len(text), *names)],
+                                 "doc_id long, text string, lang string, source string, n_chars int, "
+                                 + ", ".join(f"{c} string" for c in names))
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns and all(tuple(r)[5:] == tuple(names) for r in out.collect())
+
+
 def test_one_document_stays_of_each_group(spark):
     a, b, c, d, e = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcde")
     rows = [(None, a), (None, a), (None, b), (3, d), (3, d), (3, a), (4, e), (5, e), (5, c), (6, c), (3, b)]
@@ -209,6 +220,15 @@ def test_spot_signatures(spark):
     assert dict(map(tuple, following)) == {1: rows[1][1], 2: None, 3: "123", 4: "", 5: rows[0][1]}
 
 
+def test_next_rows_of_widely_spread_ids(spark):
+    ids = [-2**63, -5, *range(40), 2**62, 2**63 - 1]
+    docs = spark.createDataFrame([(i, str(i), "a", "b") for i in ids], "doc_id long, text string, bucket string, place string")
+    for rows in (1, 7, 4000):
+        found = spotsigs.with_next(docs.repartition(4), "doc_id", ["text"], rows).collect()
+        assert {r.doc_id: r.next.text for r in found} == dict(zip(ids, map(str, [*ids[1:], ids[0]])))
+        assert {(r.bucket, r.place) for r in found} == {("a", "b")}
+
+
 def test_spot_signatures_see_edits_in_any_language(spark):
     # made-up one-line texts that begin alike and differ later
     pairs = [("ru", "Старый дом и сад стоят у реки и мост", "Старый дом и лес растет у моря и скала"),
