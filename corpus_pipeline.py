@@ -7,7 +7,7 @@ stored before the next stage reads it.  All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import packing, quality, simhash, suffixes
@@ -15,6 +15,10 @@ from strata.llm.queries import table, tokenizer
 from strata.sources.store import materialize
 
 
+def quoted(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the base rules and the cutoffs learned from ``labels``."""
     measures = materialize(quality.measured(docs))
@@ -28,18 +32,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
     row delivered again goes.
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(identity.alias("identity"), F.struct(*map(quoted, docs.columns)).alias("row"))
     prints = materialize(docs.select(identity.alias("doc_id"), simhash.fingerprint(F.col("text")).alias("fingerprint")))
     kept = (simhash.near_duplicates(prints).where(F.col("doc_id") == F.col("component_id"))
             .select(F.col("doc_id").alias("kept")))
-    return (docs.withColumn("identity", identity).join(kept, F.col("identity") == F.col("kept"), "left_semi")
-            .dropDuplicates(["identity"]).drop("identity"))
+    return (rows.join(kept, F.col("identity") == F.col("kept"), "left_semi").dropDuplicates(["identity"]).select("row.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts without the passages that occur in earlier documents; a text may end up empty."""
-    text = suffixes.kept_text(F.col("text"), F.col("repeats"))
-    cut = suffixes.cut_repeats(docs).withColumn("text", text)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*map(quoted, docs.columns)).alias("row"))
+    cut = suffixes.cut_repeats(rows).select("row", suffixes.kept_text(F.col("text"), F.col("repeats")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
