@@ -62,6 +62,27 @@ def stored_periods(spark: SparkSession, table: str, period: str) -> list[int]:
     return sorted(found)
 
 
+def complete_ranges(spark: SparkSession, table: str, name: str) -> list[tuple[int, int]]:
+    """The complete folders ``<name>=<first>-<last>`` of ``table``."""
+    fs, hpath = _path(spark, table)
+    if not fs.exists(hpath):
+        return []
+    names = [(status.getPath(), status.getPath().getName()) for status in fs.listStatus(hpath)]
+    return [tuple(map(int, folder.removeprefix(f"{name}=").split("-"))) for path, folder in names
+            if folder.startswith(f"{name}=") and fs.exists(path.suffix(f"/{MARKER}"))]
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    fs, hpath = _path(spark, folder)
+    return fs.getContentSummary(hpath).getLength()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder.  Only for folders that the caller has made in the same run."""
+    fs, hpath = _path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def write_periods(df: DataFrame, table: str, period: str, periods: Iterable[int]) -> None:
     """Replace the given periods of ``table`` with the rows of ``df``.
 

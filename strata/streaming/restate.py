@@ -1,19 +1,17 @@
 """Merge micro-batches into a compact stored state.
 
-The state holds, per key bucket, the least that later rows need: the current
-row per key, one flag per player and season, or the distinct rows.  A job's
-``compact`` function makes it, and must give the same rows whether deliveries
-are compacted together or batch by batch.  For each micro-batch:
-
-1. the state of the buckets it touched is read, merged with the batch and
-   compacted again;
-2. the merged buckets are stored beside the ones they replace: every bucket
-   has two slots, and a batch writes the slot that it does not read.  A batch
-   that is stopped half way is replayed from the same earlier state;
-3. the job's result for those buckets is made from their state and replaced.
-
-Work per micro-batch follows the size of the batch and of the touched state,
-not the number of rows ever delivered.
+The state holds, per key, the least that later rows need: the current row, one
+flag per player and season, or the distinct rows.  A job's ``compact`` function
+makes it, and must give the same rows whether deliveries are compacted together or
+batch by batch.  For each micro-batch:
+
+1. the state of the keys in the batch is read, merged with the batch and compacted
+   again;
+2. the merged rows are added to the stored state, which is a :class:`KeyedTable`,
+   so a small batch writes about its own size, whatever the size of the state;
+3. the job's result for those keys is made from their state and added likewise.
+
+A batch that is stopped half way is replayed from the same earlier state.
 """
 
 from __future__ import annotations
@@ -21,81 +19,45 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.store import exists
+from strata.sources.keyed import KeyedTable, same_key
 
-BUCKET = "bucket"
-SLOT = "slot"
-BATCH = "batch_id"
-BUCKETS = 16
 
+class Restater:
+    """``foreachBatch`` function that merges a batch into the state and restates the results of its keys."""
 
-def bucket_of(cols: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact: Callable[[DataFrame], DataFrame],
+                 result: Callable[[DataFrame], DataFrame], state: T.StructType, output: T.StructType):
+        self.state = KeyedTable(spark, f"{root}/state", keys, state)
+        self.output = KeyedTable(spark, f"{root}/output", keys, output)
+        self.compact, self.result = compact, result
 
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        rows = batch.select(*self.state.columns).persist()
+        if not rows.isEmpty():
+            self.merge(rows, number)
+        rows.unpersist()
 
-class Restater:
-    """``foreachBatch`` function that merges a batch into the state and restates its buckets."""
+    def merge(self, rows: DataFrame, number: int) -> None:
+        earlier, touched = self.state.read(before=number), rows.select(*self.state.keys).distinct()
+        known = earlier.join(touched, same_key(earlier, touched, self.state.keys), "left_semi")
+        self.state.write(self.compact(rows.unionByName(known)), number)
+        self.output.write(self.result(self.state.change(number)), number)
 
-    def __init__(self, root: str, key_cols: Sequence[str], buckets: int, compact: Callable[[DataFrame], DataFrame],
-                 result: Callable[[DataFrame], DataFrame], state_schema: T.StructType):
-        self.state, self.output = f"{root}/state", f"{root}/output"
-        self.key_cols, self.buckets = list(key_cols), buckets
-        self.compact, self.result = compact, result
-        self.columns = state_schema.fieldNames()
-        self.stored_schema = T.StructType(state_schema.fields + [
-            T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType()),
-            T.StructField(SLOT, T.IntegerType())])
-
-    def stored(self, spark: SparkSession, touched: list[int]) -> DataFrame:
-        return spark.read.schema(self.stored_schema).parquet(self.state).where(F.col(BUCKET).isin(touched))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = bucket_of(self.key_cols, self.buckets)
-        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
-        if not touched:
-            return
-        rows, in_first = batch.select(*self.columns), []
-        if exists(spark, self.state):
-            earlier = self.stored(spark, touched).where(F.col(BATCH) < batch_id)
-            slots = dict(earlier.groupBy(BUCKET).agg(F.max_by(SLOT, BATCH)).collect())
-            in_first = [b for b, slot in slots.items() if slot == 0]
-            in_second = [b for b, slot in slots.items() if slot == 1]
-            current = ((F.col(SLOT) == 0) & F.col(BUCKET).isin(in_first)
-                       | (F.col(SLOT) == 1) & F.col(BUCKET).isin(in_second))
-            rows = rows.unionByName(self.stored(spark, touched).where(current).select(*self.columns))
-        merged = (self.compact(rows).select(*self.columns).withColumn(BATCH, F.lit(batch_id).cast("long"))
-                  .withColumn(BUCKET, bucket)
-                  .withColumn(SLOT, F.when(F.col(BUCKET).isin(in_first), 1).otherwise(0)))
-        replace(merged, self.state, [BUCKET, SLOT])
-        state = self.stored(spark, touched).where(F.col(BATCH) == batch_id).select(*self.columns)
-        replace(self.result(state).withColumn(BUCKET, bucket), self.output, [BUCKET])
-
-
-def replace(rows: DataFrame, table: str, parts: list[str]) -> None:
-    """Replace the partitions of ``table`` that ``rows`` holds; others stay."""
-    (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(table))
-
-
-def run_restating(stream: DataFrame, root: str, key_cols: Sequence[str], compact: Callable[[DataFrame], DataFrame],
-                  result: Callable[[DataFrame], DataFrame], state_schema: T.StructType,
-                  buckets: int = BUCKETS, name: str = "restate") -> str:
-    """Run ``stream`` through a :class:`Restater` until its available rows are
-    processed and return the output folder.  ``root`` holds the checkpoint,
-    state and output; continue with the same ``buckets``."""
-    merge = Restater(root, key_cols, buckets, compact, result, state_schema)
+
+def run_batches(stream: DataFrame, root: str, merge: Callable[[DataFrame, int], None], name: str) -> None:
+    """Pass ``stream`` to ``merge`` until its available rows are processed.  ``root`` holds the checkpoint."""
     query = (stream.writeStream.queryName(name).foreachBatch(merge)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return merge.output
 
 
-def read_output(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    if not exists(spark, output):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).parquet(output).select(*schema.fieldNames())
+def run_restating(stream: DataFrame, root: str, keys: Sequence[str], compact: Callable[[DataFrame], DataFrame],
+                  result: Callable[[DataFrame], DataFrame], state: T.StructType, output: T.StructType,
+                  name: str = "restate") -> DataFrame:
+    """Run ``stream`` through a :class:`Restater` until its available rows are
+    processed and return the job's table.  ``root`` holds the checkpoint, state and output."""
+    merge = Restater(stream.sparkSession, root, keys, compact, result, state, output)
+    run_batches(stream, root, merge, name)
+    return merge.output.read()

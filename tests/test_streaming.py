@@ -7,12 +7,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from builders import credits_df, details_df, games_df, panel_df
 from strata.plans import films, players
+from strata.sources.keyed import KeyedTable
+from strata.sources.schemas import GAME_DETAILS
+from strata.sources.store import stored_bytes
 from strata.streaming import jobs
-from strata.streaming.restate import Restater, read_output
+from strata.streaming.restate import Restater
 
 UTC = dt.timezone.utc
 
@@ -41,14 +46,14 @@ def test_credit_upsert_restarts_and_ignores_older_rows(spark, scratch):
     b1, b2, b3 = credit_batches(spark)
     src, work = f"{scratch}/src", f"{scratch}/work"
     deliver(b1, src)
-    jobs.credit_upsert_stream(spark, src, work, buckets=4)
+    jobs.credit_upsert_stream(spark, src, work)
     deliver(b2, src)
     deliver(b3, src)
-    out = jobs.credit_upsert_stream(spark, src, work, buckets=4)
+    out = jobs.credit_upsert_stream(spark, src, work)
     want = films.clean_credits(b1.unionByName(b2).unionByName(b3))[0]
     assert sorted_rows(out) == sorted_rows(want)
     assert [r.rating for r in out.where("actorid = 'a'").collect()] == [8.5]
-    again = jobs.credit_upsert_stream(spark, src, work, buckets=4)
+    again = jobs.credit_upsert_stream(spark, src, work)
     assert sorted_rows(again) == sorted_rows(out)
 
 
@@ -57,22 +62,51 @@ def test_batches_read_the_merged_state_and_not_earlier_rows(spark, scratch):
     src, work = f"{scratch}/src", f"{scratch}/work"
     for _ in range(4):
         deliver(details_df(spark, rows), src)
-    out = jobs.team_points_stream(spark, src, work, buckets=2, files_per_batch=1)
+    out = jobs.team_points_stream(spark, src, work, files_per_batch=1)
     assert {(r.team_id, r.rows, r.pts) for r in out.collect()} == {(10, 1, 10), (20, 1, 7)}
-    state = spark.read.parquet(f"{work}/state")
-    assert state.count() == 4  # two rows in each of the two slots, after eight were delivered
-    assert {r.batch_id for r in state.collect()} == {2, 3}
+    state = KeyedTable(spark, f"{work}/state", ["game_id", "team_id"], GAME_DETAILS)
+    assert state.read().count() == 2  # after eight rows were delivered
+
+
+def test_a_small_batch_over_a_large_state_writes_little(spark, scratch):
+    large = spark.range(200_000).select((F.col("id") % 50_000).alias("game_id"), F.lit(10).cast("long").alias("team_id"),
+                                        F.col("id").alias("player_id"), F.lit(3).alias("pts"))
+    columns = [F.col(c) if c in large.columns else F.lit(None).cast(t).alias(c)
+               for c, t in ((f.name, f.dataType) for f in GAME_DETAILS)]
+    merge = Restater(spark, scratch, ["game_id", "team_id"], DataFrame.dropDuplicates, jobs.team_points, GAME_DETAILS,
+                     jobs.TEAM_POINTS)
+    merge(large.select(*columns), 0)
+    written = stored_bytes(spark, scratch)
+    for number in range(1, 4):
+        merge(details_df(spark, [(7, 10, -number, "late", 5), (60_000 + number, 10, 1, "new", 1)]), number)
+    assert stored_bytes(spark, scratch) - written < written / 20
+    out = {r.game_id: (r.players, r.pts) for r in merge.output.read().where("game_id in (7, 8, 60003)").collect()}
+    assert out == {7: (7, 27), 8: (4, 12), 60_003: (1, 1)}
+
+
+def test_runs_merge_and_old_changes_can_be_read(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, scratch, ["k"], schema)
+    want = {}
+    for number in range(20):
+        rows = [(k, number) for k in (number % 3, None, 100 + number)]
+        before = dict(want)
+        want |= dict(rows)
+        table.write(spark.createDataFrame(rows * 2, schema))  # both rows of a key are kept
+        assert dict(map(tuple, table.read(before=number).collect())) == before
+        table.write(spark.createDataFrame(rows, schema), number)  # again, after a stop
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(want.items(), key=str)
+    assert len(table.runs()) <= 5
 
 
 def test_a_replayed_batch_changes_nothing(spark, scratch):
     b1, b2, b3 = credit_batches(spark)
     compact = lambda rows: films.clean_credits(rows)[0]
-    merge = Restater(scratch, ["actorid", "filmid"], 4, compact, lambda state: state, b1.schema)
+    merge = Restater(spark, scratch, ["actorid", "filmid"], compact, lambda state: state, b1.schema, b1.schema)
     for batch_id, batch in enumerate([b1, b2, b2, b3]):
         merge(batch, batch_id)
         merge(batch, batch_id)
-    out = read_output(spark, merge.output, b1.schema)
-    assert sorted_rows(out) == sorted_rows(compact(b1.unionByName(b2).unionByName(b3)))
+    assert sorted_rows(merge.output.read()) == sorted_rows(compact(b1.unionByName(b2).unionByName(b3)))
 
 
 def test_credit_yearly_counts_late_rows_once(spark, scratch):
@@ -96,7 +130,7 @@ def test_team_points_drop_repeats_across_batches(spark, scratch):
     deliver(details_df(spark, rows), src)
     deliver(details_df(spark, rows[:1] + [(1, 10, 102, "S", 3)]), src)
     out = {(r.game_id, r.team_id): (r.players, r.rows, r.pts)
-           for r in jobs.team_points_stream(spark, src, work, buckets=4).collect()}
+           for r in jobs.team_points_stream(spark, src, work).collect()}
     assert out == {(1, 10): (3, 3, 13), (1, 20): (1, 1, 7)}
 
 
@@ -105,11 +139,11 @@ def test_player_tracking_restates_after_a_late_row(spark, scratch):
     late = [("a", 1997, True), ("b", 1997, True)]
     src, work = f"{scratch}/src", f"{scratch}/work"
     deliver(panel_df(spark, first), src)
-    before = jobs.player_tracking_stream(spark, src, work, buckets=4)
+    before = jobs.player_tracking_stream(spark, src, work)
     assert before.where("player_name = 'a' AND year = 1998").first().yearly_active_state == \
         "Returned from Retirement"
     deliver(panel_df(spark, late), src)
-    out = jobs.player_tracking_stream(spark, src, work, buckets=4)
+    out = jobs.player_tracking_stream(spark, src, work)
     want = players.tracking(panel_df(spark, first + late))
     assert sorted_rows(out) == sorted_rows(want)
     assert out.where("player_name = 'a' AND year = 1998").first().yearly_active_state == "Continued Playing"
@@ -123,10 +157,10 @@ def test_games_upsert_keeps_latest_delivery(spark, scratch):
     old = games_df(spark, [(2, d, 2019, 3, 4, 1, 99, 1, t(1))])
     src, work = f"{scratch}/src", f"{scratch}/work"
     deliver(first, src)
-    jobs.games_upsert_stream(spark, src, work, buckets=4)
+    jobs.games_upsert_stream(spark, src, work)
     deliver(fix, src)
     deliver(old, src)
-    out = {r.game_id: r.home_team_wins for r in jobs.games_upsert_stream(spark, src, work, buckets=4).collect()}
+    out = {r.game_id: r.home_team_wins for r in jobs.games_upsert_stream(spark, src, work).collect()}
     assert out == {1: 0, 2: 0}
 
 
