@@ -72,6 +72,17 @@ def complete_ranges(spark: SparkSession, table: str, name: str) -> list[tuple[in
             if folder.startswith(f"{name}=") and fs.exists(path.suffix(f"/{MARKER}"))]
 
 
+def next_folder(spark: SparkSession, table: str, name: str) -> int:
+    """The least number above those of all folders ``<name>=<number>``, complete or not."""
+    fs, hpath = _path(spark, table)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return 1 + max((int(x.removeprefix(f"{name}=")) for x in names if x.startswith(f"{name}=")), default=0)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    _touch(spark, f"{folder}/{MARKER}")
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     fs, hpath = _path(spark, folder)
     return fs.getContentSummary(hpath).getLength()

@@ -9,9 +9,9 @@ import os
 import pytest
 
 from oracle import assert_matches
-from strata.plans import costars, films, games, players
+from strata.plans import costars, films, games, maintenance, players
 
-MODULES = [films, games, players, costars]
+MODULES = [films, games, players, costars, maintenance]
 
 
 def cases():
