@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import any_true_flag
+from strata.functions.text import normalize_spacing, unicode_nfc
 from strata.operators.scd import ScdSpec, collapse_runs
 from strata.operators.states import PLAYER_PANEL, RETURNED, period_flags, state_backfill, state_step
 from strata.operators.validate import split_valid
+from strata.plans import games
 from strata.session import store_root
 from strata.sources import store
 from strata.sources.csv import export_csv, read_csv
@@ -399,3 +401,87 @@ SELECT g.cohort, CAST(g.y - g.cohort AS INTEGER) AS seasons_since, count(*) AS p
        count(a.s) / count(*) AS retention
 FROM g LEFT JOIN a ON a.player_name = g.player_name AND a.s = g.y GROUP BY g.cohort, g.y
 """
+
+# ------------------------------------------------------------ career length
+
+def career_survival(rows: DataFrame) -> DataFrame:
+    """Share of careers longer than each number of seasons (Kaplan-Meier), with
+    Greenwood's standard error.  Careers still going on count until they leave view."""
+    flags = period_flags(rows.where(F.col("current_season").between(FIRST_SEASON, LAST_SEASON)), PLAYER_PANEL)
+    careers = flags.where("is_active").groupBy("player_name").agg(
+        F.min("current_season").alias("first"), F.max("current_season").alias("last"))
+    lengths = careers.groupBy((F.col("last") - F.col("first") + 1).alias("seasons")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("last") < LAST_SEASON).alias("ended"))
+    every = lengths.agg(F.max("seasons").alias("most")).where("most is not null").select(
+        F.explode(F.sequence(F.lit(1), F.col("most"))).alias("seasons"))
+    up, down = Window.orderBy("seasons"), Window.orderBy(F.desc("seasons"))  # a row for each length
+    risk = every.join(lengths, "seasons", "left").select(
+        "seasons", F.sum(F.coalesce("n", F.lit(0))).over(down).alias("at_risk"), F.coalesce("ended", F.lit(0)).alias("ended"))
+    so_far = F.collect_list(F.struct("at_risk", "ended")).over(up)
+    stays = lambda total, x: total * (1 - x["ended"] / x["at_risk"])
+    doubt = lambda total, x: total + F.when(x["ended"] < x["at_risk"], x["ended"] / (x["at_risk"] * (x["at_risk"] - x["ended"])))
+    out = risk.withColumn("survival", F.aggregate(so_far, F.lit(1.0), stays))
+    error = F.col("survival") * F.sqrt(F.aggregate(so_far, F.lit(0.0), doubt))
+    return out.select("seasons", "at_risk", "ended", "survival", F.when(F.col("survival") > 0, error).alias("std_error"))
+
+
+def player_career_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What share of careers lasts longer than one, two and more seasons, allowing for careers still going on."""
+    return career_survival(panel(spark, source_dir))
+
+
+PLAYER_CAREER_SURVIVAL_SQL = """
+WITH c AS (SELECT player_name, max(current_season) - min(current_season) + 1 AS length, max(current_season) < 2022 AS over
+           FROM players WHERE is_active AND current_season BETWEEN 1996 AND 2022 GROUP BY player_name),
+r AS (SELECT CAST(s AS INTEGER) AS seasons, (SELECT count(*) FROM c WHERE length >= s) AS at_risk,
+             (SELECT count(*) FROM c WHERE length = s AND over) AS ended
+      FROM range(1, (SELECT max(length) FROM c) + 1) t(s)),
+p AS (SELECT *, product(1 - ended / at_risk) OVER (ORDER BY seasons) AS survival,
+             sum(CASE WHEN ended < at_risk THEN ended / (at_risk * (at_risk - ended)) END) OVER (ORDER BY seasons) AS doubt
+      FROM r)
+SELECT seasons, at_risk, ended, survival, CASE WHEN survival > 0 THEN survival * sqrt(doubt) END AS std_error FROM p
+"""
+
+# ------------------------------------------------------------ panel against box scores
+
+def activity_reconciliation(rows: DataFrame, details: DataFrame, all_games: DataFrame) -> DataFrame:
+    """Per cleaned player name and season, the panel's flag against the games played.
+
+    Only distinct names are normalized.  Seasons in which nobody played are left out.
+    """
+    played = (details.where("pts is not null").select("player_name", "player_id", "game_id").distinct()
+              .join(games.current_games(all_games).select("game_id", "season"), "game_id"))
+    names = rows.select("player_name").union(details.select("player_name")).distinct()
+    names = names.select("player_name", normalize_spacing(unicode_nfc(F.col("player_name"))).alias("name"))
+    key = ["name", "season"]
+    flags = (rows.join(names, "player_name").groupBy("name", F.col("current_season").alias("season"))
+             .agg(any_true_flag(F.col("is_active")).alias("is_active")))
+    # first by game and player, so that a name with very many rows is counted in parts
+    seen = played.join(names, "player_name").groupBy(*key, "game_id").agg(F.collect_set("player_id").alias("ids"))
+    counts = seen.groupBy(*key).agg(F.count("*").alias("games"), F.size(F.array_distinct(F.flatten(F.collect_set("ids"))))
+                                    .cast("long").alias("player_ids"))
+    seasons = played.select("season").distinct()
+    both = flags.join(counts, key, "full_outer").join(seasons, "season", "left_semi")
+    number = F.coalesce("games", F.lit(0))
+    return both.select(F.col("name").alias("player_name"), "season", "is_active", number.alias("games"),
+                       F.coalesce("player_ids", F.lit(0)).alias("player_ids"), (F.col("is_active") == (number > 0)).alias("agrees"))
+
+
+def player_activity_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the panel's activity flag agrees with the games played, for each player name and season."""
+    return activity_reconciliation(panel(spark, source_dir), games.details_df(spark, source_dir),
+                                   games.games_df(spark, source_dir))
+
+
+PLAYER_ACTIVITY_RECONCILIATION_SQL = f"""
+WITH cg AS ({games.CURRENT_GAMES_SQL}),
+f AS (SELECT trim(regexp_replace(nfc_normalize(player_name), '\\s+', ' ', 'g')) AS player_name, current_season AS season,
+             bool_or(is_active) AS is_active FROM players GROUP BY 1, 2),
+g AS (SELECT trim(regexp_replace(nfc_normalize(d.player_name), '\\s+', ' ', 'g')) AS player_name, cg.season,
+             count(DISTINCT d.game_id) AS games, count(DISTINCT d.player_id) AS player_ids
+      FROM game_details d JOIN cg ON cg.game_id = d.game_id WHERE d.pts IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(f.player_name, g.player_name) AS player_name, coalesce(f.season, g.season) AS season, f.is_active,
+       coalesce(g.games, 0) AS games, coalesce(g.player_ids, 0) AS player_ids, f.is_active = (coalesce(g.games, 0) > 0) AS agrees
+FROM f FULL JOIN g ON f.player_name = g.player_name AND f.season = g.season
+WHERE coalesce(f.season, g.season) IN (SELECT season FROM g)
+"""

@@ -9,9 +9,9 @@ import os
 import pytest
 
 from oracle import assert_matches
-from strata.plans import costars, films, games, maintenance, players
+from strata.plans import costars, films, games, maintenance, players, runs
 
-MODULES = [films, games, players, costars, maintenance]
+MODULES = [films, games, players, costars, maintenance, runs]
 
 
 def cases():
