@@ -17,6 +17,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -219,12 +220,15 @@ class PairIndexEncoder:
             self.known = {}
         if len(self.known_pieces) > MOST_PIECES:
             self.known_pieces = dict(self.special)
-        new = [(w, self.pieces(w.decode("utf-8", "replace"))) for w in words if w not in self.known]
-        unseen = list({p for _, pieces in new for p in pieces if p not in self.known_pieces})
+        new = [w for w in words if w not in self.known]
+        whole = {w: w.lower().decode() for w in new if w.isalpha()}  # in ASCII, such a word is one pre-token
+        parts = {w: self.pieces(w.decode("utf-8", "replace")) for w in new if w not in whole}
+        unseen = list({*whole.values(), *chain.from_iterable(parts.values())}.difference(self.known_pieces))
         if unseen:
             self.known_pieces.update(zip(unseen, self.encode_pieces(unseen)))
         find = self.known_pieces.__getitem__
-        self.known.update((w, b"".join(map(find, pieces))) for w, pieces in new)
+        self.known.update(zip(whole, map(find, whole.values())))
+        self.known.update((w, b"".join(map(find, pieces))) for w, pieces in parts.items())
         return list(map(self.known.__getitem__, words))
 
     def sentence_ends(self) -> np.ndarray:
