@@ -10,7 +10,15 @@ from pyspark.sql import types as T
 
 from strata.operators.cumulative import FILM_CREDITS, compress_period
 from strata.operators.scd import ScdSpec, collapse_runs, segments_from_active
-from strata.plans.films import FIRST_YEAR, LAST_YEAR, SNAPSHOT_COLUMNS, credits, snapshots
+from strata.plans.films import (
+    ACTOR_CUMULATIVE_BACKFILL_SQL,
+    ACTOR_YEAR_FILMS_SQL,
+    FIRST_YEAR,
+    LAST_YEAR,
+    SNAPSHOT_COLUMNS,
+    credits,
+    snapshots,
+)
 from strata.session import store_root
 from strata.sources import store
 from strata.sources.schemas import ACTORS, ACTORS_HISTORY
@@ -61,8 +69,16 @@ def actor_history_chunks(spark: SparkSession, source_dir: str, every: int = 10)
     store.write_periods(history_chunks(credits(spark, source_dir), every), table, "current_year", years)
     return store.read_periods(spark, table, "current_year", CHUNKS, years)
 
-# ------------------------------------------------------------ two time ranges
 
+ACTOR_HISTORY_CHUNKS_SQL = f"""
+WITH s AS ({ACTOR_CUMULATIVE_BACKFILL_SQL}), y AS ({ACTOR_YEAR_FILMS_SQL})
+SELECT s.actor, s.actorid, CASE WHEN current_year % 10 = 0 THEN s.films ELSE y.films END AS films, s.quality_class,
+       s.is_active, current_year % 10 = 0 AS is_full, s.current_year
+FROM s LEFT JOIN y ON y.actorid = s.actorid AND y.year = s.current_year
+WHERE current_year % 10 = 0 OR s.is_active
+"""
+
+# ------------------------------------------------------------ two time ranges
 
 BELIEVED = T.StructType([*[ACTORS_HISTORY[c] for c in ("actorid", "quality_class", "is_active", "start_year", "end_year")],
                          T.StructField("known_from", T.DateType()), T.StructField("known_to", T.DateType())])

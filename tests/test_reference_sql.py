@@ -9,16 +9,16 @@ import os
 import pytest
 
 from oracle import assert_matches
-from strata.plans import costars, films, games, maintenance, players, runs
+from strata.plans import costars, feeds, films, games, identities, knowledge, maintenance, players, runs
 
-MODULES = [films, games, players, costars, maintenance, runs]
+MODULES = [films, games, players, costars, maintenance, runs, knowledge, feeds, identities]
 
 
 def cases():
     out = []
     for mod in MODULES:
         for name in sorted(dir(mod)):
-            if name.endswith("_SQL") and hasattr(mod, name[:-4].lower()):
+            if name.endswith("_SQL") and getattr(getattr(mod, name[:-4].lower(), None), "__module__", "") == mod.__name__:
                 fn = name[:-4].lower()
                 if fn == "current_games":
                     continue
