@@ -101,7 +101,7 @@ def document_spot_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
     common = spotsigs.common_words(docs)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     own = spotsigs.signatures(F.col("text"), common)
-    pairs = spotsigs.with_next(docs.withColumn("own", own), "doc_id", ["text", "own"])
+    pairs = spotsigs.with_next(docs, "doc_id", ["text", "own"], derived={"own": own})
     n = F.length("text")
     cut = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next.text", F.lit(1), cut))

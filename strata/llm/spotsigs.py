@@ -3,8 +3,7 @@
 Common words occur all over running text but hardly in menus and boilerplate,
 so the chains that follow them mark a text's own content.  A fingerprint is the
 set of a text's chains; two texts are as alike as their sets overlap (Jaccard).
-Sets whose sizes differ too much can't be alike, so near duplicates are looked
-for among sets of similar size only.
+Sets whose sizes differ too much can't be alike, and needn't be compared.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ MOST_RANGES = 2000
 
 def _spaced(text: Column) -> Column:
     """Lower-case text in which every word stands apart; NULL counts as empty."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"({UNSPACED})", " $1 ")
+    text = F.lower(F.coalesce(text, F.lit("")))
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(F.regexp_replace(text, f"({UNSPACED})", " $1 "))
 
 
 def common_words(docs: DataFrame, most: int = 20, least: int = 100) -> list[str]:
@@ -89,10 +89,14 @@ def range_of(value: Column, bounds: list[int]) -> Column:
     return F.when(value.isNull(), -1).otherwise(found)
 
 
-def with_next(docs: DataFrame, order: str, columns: list[str], range_rows: int = 4000) -> DataFrame:
+def with_next(docs: DataFrame, order: str, columns: list[str], range_rows: int = 4000,
+              derived: dict[str, Column] | None = None) -> DataFrame:
     """Adds ``next``, a struct of ``columns`` from the row that follows by the
     integer column ``order``; the first row follows the last.
 
+    ``derived`` columns, which may be among ``columns``, are made from a row once it is
+    where its neighbours are, so that they aren't shuffled.
+
     Rows are dealt into ranges of ``order`` with about equally many rows, each
     ``range_rows`` or more, and each range also gets the first row of the next one.
     Rows with equal values are in the order of ``columns``; NULL comes first.
@@ -110,6 +114,10 @@ def with_next(docs: DataFrame, order: str, columns: list[str], range_rows: int =
                      F.struct(F.col("before").alias("range"), F.lit(True).alias("guest")))
     placed = (rows.join(firsts, rows["row"][order].eqNullSafe(firsts["first"]), "left")
               .select("row", F.explode(F.filter(places, lambda x: x["range"].isNotNull())).alias("place")))
+    if derived:
+        kept = [F.col(f"`{c}`") for c in docs.columns]
+        placed = (placed.repartition("place.range").select("place", "row.*").withColumns(derived)
+                  .select("place", F.struct(*kept, *derived).alias("row")))
     values = [F.col(f"row.{c}") for c in columns]
     inside = Window.partitionBy("place.range").orderBy("place.guest", f"row.{order}", *values)
     following = F.lead(F.struct(*[v.alias(c) for v, c in zip(values, columns)])).over(inside)
