@@ -33,8 +33,6 @@ from strata.llm.parts import groups, spread
 
 #: Letters beyond these scripts may be newer than the tokenizer's own tables, so it splits such texts itself.
 FAR = regex.compile(r"[^\x00-\u052f\u1e00-\u1fff\u2010-\u206e\u20a0-\u20bf]")
-#: Texts are encoded in groups of about this many bytes.
-GROUP_BYTES = 8_000_000
 #: A task forgets its words, or pre-tokens, when it holds this many.
 MOST_WORDS, MOST_PIECES = 500_000, 200_000
 #: A pair with so many positions is merged at all of them by array operations.
@@ -55,6 +53,9 @@ LETTERS = dict(enumerate(byte_letters()))
 class PairIndexEncoder:
     """Token ids of texts; ids are kept and joined as little-endian 32-bit bytes."""
 
+    #: Texts are encoded in groups of about this many bytes: many new words share one index.
+    group_bytes = 8_000_000
+
     def __init__(self, text: str):
         spec = json.loads(text)
         model, steps = spec["model"], {x["type"] for x in spec["normalizer"]["normalizers"]}
@@ -205,7 +206,7 @@ class PairIndexEncoder:
 
         No token spans white space, so the distinct words of a group are looked up.
         """
-        for _, group in groups(texts.cast(pa.binary()).fill_null(b""), GROUP_BYTES):
+        for _, group in groups(texts.cast(pa.binary()).fill_null(b""), self.group_bytes):
             split = pc.ascii_split_whitespace(group.cast(pa.string()))
             words = split.flatten().cast(pa.binary()).dictionary_encode()
             found = self.words(words.dictionary.to_pylist())
@@ -254,6 +255,9 @@ class _Words(dict):
 class LibraryEncoder(PairIndexEncoder):
     """The same ids, with new pre-tokens merged one by one by the tokenizers library."""
 
+    #: Words gain nothing from larger groups here, and smaller ones need less memory.
+    group_bytes = 2_000_000
+
     def __init__(self, spec: str):
         super().__init__(spec)
         self.known, self.known_pieces = _Words(self._encode_word), _Words(self._encode_piece)
