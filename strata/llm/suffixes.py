@@ -11,7 +11,9 @@ suffixes of all texts.  Instead:
    same text, all but the earliest are repeats.
 3. What remains are stretches that agree in part, such as the edges of a shared
    passage.  Their text is gathered by hash, and a suffix array of it brings
-   equal windows together.
+   equal windows together.  Where a passage is so common that its stretches
+   would crowd one task, their windows part ways by their own text, and each
+   part has its own suffix array.
 
 The suffix array is sorted in two stages: only suffixes smaller than their
 successor are compared; the others follow from them in one scan over the
@@ -37,6 +39,10 @@ WINDOW, GRAM = 100, 32
 LONGEST = 256
 #: Entries are looked through for repeats in groups of about this many before they are sent.
 GROUP_ENTRIES = 200_000
+#: Stretches that share a hash with more than this many others are filed again by single windows.
+CROWD = 5_000
+#: Single windows are made in groups of about this many.
+GROUP_WINDOWS = 200_000
 #: A span holds the document's tie-breaker from this bit on, and below it the first window from bit 9 on.
 _TIE_BIT = 40
 _TIES, _STARTS = 1 << 63 - _TIE_BIT, 1 << _TIE_BIT - 9
@@ -136,8 +142,11 @@ def _file_entries(docs: DataFrame) -> DataFrame:
         entries, "key long, same long, doc long, span long, repeat boolean")
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """``(key, doc, span, repeat)`` of stretches that are repeats or may hold some."""
+def _shared(entries: DataFrame, crowd: int) -> DataFrame:
+    """``(key, doc, span, repeat, crowded)`` of stretches that are repeats or may hold some.
+
+    ``crowded`` ones have more than ``crowd`` such stretches under their key.
+    """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
@@ -149,11 +158,13 @@ def _shared(entries: DataFrame) -> DataFrame:
             texts = np.repeat(np.add.reduceat(new_text.astype(np.int64), starts), np.diff(np.append(starts, len(key))))
             repeat = repeat | ~new_text
             kept = repeat | (texts > 1) | (span & 1 == 1)
-            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (key, doc, span, repeat)],
-                                             ["key", "doc", "span", "repeat"])
+            open_ones = np.add.reduceat((kept & ~repeat).astype(np.int64), starts)
+            crowded = np.repeat(open_ones > crowd, np.diff(np.append(starts, len(key))))
+            yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (key, doc, span, repeat, crowded)],
+                                             ["key", "doc", "span", "repeat", "crowded"])
 
     return (entries.repartition("key").sortWithinPartitions("key", "same", "doc", "span")
-            .mapInArrow(compared, "key long, doc long, span long, repeat boolean"))
+            .mapInArrow(compared, "key long, doc long, span long, repeat boolean, crowded boolean"))
 
 
 def suffix_order(text: np.ndarray, used: np.ndarray, depth: int) -> np.ndarray:
@@ -216,25 +227,67 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def single_windows(key: np.ndarray, doc: np.ndarray, span: np.ndarray, parts: list[bytes]) -> pa.RecordBatch:
+    """``(key, doc, span, part)`` of each window of the given stretches, filed by its text.
+
+    Those that repeat an earlier one given here have an empty ``part`` and a key of their own.
+    """
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    size = np.array([len(x) for x in parts])
+    count = size - WINDOW + 1
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(size) - size, count) + offset
+    grams = gram_hashes(data)
+    code = np.repeat(key, count).view(np.uint64)
+    for shift in (*range(0, WINDOW - GRAM, GRAM), WINDOW - GRAM):  # all bytes of the window
+        code = (code ^ grams[at + shift]) * np.uint64(0x9E3779B97F4A7C15)
+    key, doc, span = code.view(np.int64), np.repeat(doc, count), np.repeat(span >> 9, count) + offset << 9
+    order = np.lexsort((span, doc, key))
+    order = order[differs(*(c[order] for c in (key, doc, span)))]
+    key, doc, span = key[order], doc[order], span[order]
+    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at[order]]
+    again = np.concatenate([[False], (windows[1:] == windows[:-1]).all(axis=1)]) & ~differs(key)
+    key[again] ^= span[again] * 0x9E3779B1 + doc[again]
+    ends = np.concatenate([[0], np.cumsum(np.where(again, 0, WINDOW))]).astype(np.int32)
+    part = pa.Array.from_buffers(pa.binary(), len(key), [None, pa.py_buffer(ends), pa.py_buffer(windows[~again].tobytes())])
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), pa.array(span), part], ["key", "doc", "span", "part"])
+
+
 def _partly_repeated(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """``(doc, tie, start, end)`` of repeats inside stretches that agree in part."""
     wanted = (shared.where("not repeat").groupBy("doc", F.shiftright("span", _TIE_BIT).alias("tie"))
-              .agg(F.collect_list(F.struct("key", "span")).alias("parts")))
+              .agg(F.collect_list(F.struct("key", "span", "crowded")).alias("parts")))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def whole(key: np.ndarray, doc: np.ndarray, span: np.ndarray, parts: list[bytes]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc), pa.array(span), pa.array(parts, pa.binary())],
+                                              ["key", "doc", "span", "part"])
+
+        def flush(make, group: list[tuple]) -> Iterator[pa.RecordBatch]:
+            if group:
+                *columns, parts = zip(*group)
+                yield make(*map(np.concatenate, columns), [x for part in parts for x in part])
+                group.clear()
+
         for batch in batches:
-            keys, docs, spans, parts = [], [], [], []
+            plain, crowds, windows = [], [], 0
             for doc, text, wanted in zip(*batch.columns):
-                text, span = text.as_py(), wanted.values.field("span").to_numpy()
-                start, count = span >> 9 & _STARTS - 1, (span >> 1 & LONGEST - 1) + 1
-                parts += [text[a:b] for a, b in zip(start.tolist(), (start + count + WINDOW - 1).tolist())]
-                keys.append(wanted.values.field("key").to_numpy())
-                docs.append(np.full(len(span), doc.as_py()))
-                spans.append(span)
-            if parts:
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.concatenate(x)) for x in (keys, docs, spans)), pa.array(parts, pa.binary())],
-                    ["key", "doc", "span", "part"])
+                text, columns = text.as_py(), wanted.values
+                key, span = columns.field("key").to_numpy(), columns.field("span").to_numpy()
+                crowded = columns.field("crowded").to_numpy(zero_copy_only=False)
+                for group, chosen in ((plain, ~crowded), (crowds, crowded)):
+                    if chosen.any():
+                        own = span[chosen]
+                        start, count = own >> 9 & _STARTS - 1, (own >> 1 & LONGEST - 1) + 1
+                        group.append((key[chosen], np.full(len(own), doc.as_py()), own, [
+                            text[a:b] for a, b in zip(start.tolist(), (start + count + WINDOW - 1).tolist())]))
+                        if group is crowds:
+                            windows += int(count.sum())
+                if windows > GROUP_WINDOWS:
+                    yield from flush(single_windows, crowds)
+                    windows = 0
+            yield from flush(whole, plain)
+            yield from flush(single_windows, crowds)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
@@ -243,7 +296,11 @@ def _partly_repeated(docs: DataFrame, shared: DataFrame) -> DataFrame:
             order = order[differs(doc[order], span[order])]
             doc, span = doc[order], span[order]
             counts = (span >> 1 & LONGEST - 1) + 1
-            again = repeated_windows(group.column("part").take(pa.array(order)).to_pylist(), counts)
+            parts = group.column("part").take(pa.array(order)).to_pylist()
+            fresh = np.array([len(x) > 0 for x in parts])  # the others are known to be repeats
+            again = np.ones(int(counts.sum()), bool)
+            if fresh.any():
+                again[np.repeat(fresh, counts)] = repeated_windows([x for x in parts if x], counts[fresh])
             entry = np.repeat(np.arange(len(doc)), counts)
             start = np.repeat(span >> 9 & _STARTS - 1, counts) + np.arange(len(again)) - np.repeat(
                 np.cumsum(counts) - counts, counts)
@@ -313,12 +370,14 @@ def kept_text(text: Column, repeats: Column) -> Column:
     return _kept_text(text.cast("binary"), repeats)
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """The rows of ``docs`` with a column ``repeats``: the removed runs of bytes,
     as an ascending array of structs ``start`` and ``end``; empty if there are none.
 
     Documents are in the order of ``doc_id`` (NULL first); rows that share an id
     count as documents of their own, in a fixed order, and equal ones as one.
+    More than ``crowd`` stretches around a common passage are spread over tasks;
+    the result is the same.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     # any number of texts may lack an id, so the least ids tell them apart too
@@ -326,7 +385,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), without_id).alias("doc"),
                         F.pmod(F.xxhash64("text"), F.lit(_TIES)).alias("tie"), "text", row.alias("row"))
     texts = keyed.select("doc", "tie", "text")
-    shared = materialize(_shared(_file_entries(texts)))
+    shared = materialize(_shared(_file_entries(texts), crowd))
     start = F.shiftright("span", 9).bitwiseAND(_STARTS - 1)
     whole = shared.where("repeat").select(
         "doc", F.shiftright("span", _TIE_BIT).alias("tie"), start.alias("start"),

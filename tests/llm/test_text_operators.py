@@ -242,7 +242,8 @@ def test_spot_signatures_see_edits_in_any_language(spark):
         assert all(0 < row[0] < 1 for row in docs.select(spotsigs.likeness(a, b)).collect())
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 3, 0])
+def test_repeats_match_brute_force(spark, crowd):
     rnd = random.Random(4)
     passage = "".join(rnd.choice("abcdé ") for _ in range(300))
     texts = [None, "", "a" * 350, "ab" * 200]
@@ -250,7 +251,7 @@ def test_repeats_match_brute_force(spark):
         a = rnd.randrange(150)
         texts.append("".join(rnd.choice("xyz") for _ in range(40)) + passage[a:a + rnd.randrange(80, 150)] + "a" * rnd.randrange(150))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    cut = suffixes.cut_repeats(docs).withColumn("kept", suffixes.kept_bytes(F.col("text"), F.col("repeats")))
+    cut = suffixes.cut_repeats(docs, crowd).withColumn("kept", suffixes.kept_bytes(F.col("text"), F.col("repeats")))
     seen = set()
     for row in cut.orderBy("doc_id").collect():
         text = (row.text or "").encode()
@@ -268,8 +269,9 @@ def test_rows_delivered_twice_keep_their_text(spark):
     texts = [(None, rest[0]), (None, rest[1]), (7, passage + rest[2]), (8, rest[3] + passage)]
     for parts in (1, 8):  # copies in one task and in several
         docs = spark.createDataFrame(texts * 2, "doc_id long, text string").repartition(parts)
-        kept = suffixes.cut_repeats(docs).select("doc_id", suffixes.kept_text(F.col("text"), F.col("repeats")))
-        assert Counter(map(tuple, kept.collect())) == Counter([*texts[:3], (8, rest[3])] * 2)
+        for crowd in (suffixes.CROWD, 0):
+            kept = suffixes.cut_repeats(docs, crowd).select("doc_id", suffixes.kept_text(F.col("text"), F.col("repeats")))
+            assert Counter(map(tuple, kept.collect())) == Counter([*texts[:3], (8, rest[3])] * 2)
 
 
 def test_url_rules_and_model(spark):
