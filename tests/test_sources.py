@@ -1,4 +1,4 @@
-"""CSV round trips and failures, and table scans with pushed filters."""
+"""CSV round trips and failures, table scans with pushed filters, and stored periods."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from strata.sources import store
 from strata.sources.csv import export_csv, load_csv
 from strata.sources.tables import scan_period
 
@@ -64,3 +65,17 @@ def test_tracking_export_writes_null_text(spark, data_root):
     values = {r.years_active_json for r in out.collect()}
     assert "null" in values or all(v.startswith("[") for v in values)
     assert all(v == "null" or (v.startswith("[") and v.endswith("]")) for v in values)
+
+
+def test_stored_periods_are_written_without_a_shuffle(spark, scratch):
+    rows = spark.range(20).selectExpr("id", "explode(sequence(2001, 2005)) AS year")
+    spark.sparkContext.setJobGroup("write-periods", "")
+    try:
+        store.write_periods(rows, f"{scratch}/periods", "year", range(2001, 2006))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("write-periods")]
+    assert [len(job.stageIds) for job in jobs] == [1]
+    read = store.read_periods(spark, f"{scratch}/periods", "year", rows.schema)
+    assert sorted(map(tuple, read.collect())) == sorted(map(tuple, rows.collect()))
