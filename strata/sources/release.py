@@ -48,8 +48,10 @@ def publish(spark: SparkSession, root: str, tables: dict[str, Publication]) -> D
     number = store.next_folder(spark, root, "release")
     stored = {}
     for name, (rows, _, period) in tables.items():
-        writer = rows.hint("rebalance", period).write.partitionBy(period) if period else rows.write
-        writer.parquet(_folder(root, number, name))
+        if period:
+            store.write_partitioned(rows, _folder(root, number, name), period)
+        else:
+            rows.write.parquet(_folder(root, number, name))
         stored[name] = spark.read.schema(rows.schema).parquet(_folder(root, number, name))
     for name, (_, keys, _) in tables.items():
         repeated = stored[name].groupBy(*keys).count().where("count > 1").first()
