@@ -13,7 +13,7 @@ change that is written again after a stop finds the table as it was before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,9 @@ def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 class KeyedTable:
     """A table in ``folder`` whose rows belong to ``keys``.  A key, once there, always has rows."""
 
+    #: Fewer small runs than this are left as they are.
+    merged_at_once = 2
+
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: T.StructType):
         self.spark, self.folder, self.keys, self.columns = spark, folder, list(keys), schema.fieldNames()
         self.schema = schema
@@ -81,9 +84,12 @@ class KeyedTable:
         return runs[-1][1] + 1 if runs else 0
 
     def _write(self, rows: DataFrame, run: tuple[int, int]) -> None:
-        rows.select(*self.columns, SEQUENCE).sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(self._path(run))
+        rows.select(*self.columns, SEQUENCE).write.mode("overwrite").parquet(self._path(run))
         self.made.add(run)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.keys)
+
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Replace the rows of all keys in ``rows``, as change ``number`` (the next one
         unless given), then merge small runs of earlier changes.
@@ -92,15 +98,48 @@ class KeyedTable:
         before may name files that are merged and gone afterwards.
         """
         number = self.next_number() if number is None else number
-        self._write(rows.withColumn(SEQUENCE, F.lit(number).cast("long")), (number, number))
+        self._write(self._arranged(rows).withColumn(SEQUENCE, F.lit(number).cast("long")), (number, number))
         runs = self.runs(number)
         sizes = [store.stored_bytes(self.spark, self._path(run)) for run in runs]
         start = len(runs) - 1
         while start > 0 and sizes[start - 1] <= GROWTH * sum(sizes[start:]):
             start -= 1
-        if 0 <= start < len(runs) - 1:
-            self._write(self._latest(runs[start:]), (runs[start][0], runs[-1][1]))
+        if len(runs) - start >= self.merged_at_once:
+            self._write(self._latest(runs[start:]).sortWithinPartitions(*self.keys), (runs[start][0], runs[-1][1]))
             for run in self.made.intersection(runs[start:]):
                 store.remove_own(self.spark, self._path(run))
                 self.made.remove(run)
         return number
+
+
+class MergedTable(KeyedTable):
+    """A keyed table to which rows are only added.  ``compact`` makes the rows in force from all that were.
+
+    It must give the same rows whether they are compacted together or in parts.  A
+    change is written as it comes, without looking at earlier ones, and rows are
+    compacted when the table is read and when enough runs have gathered.
+    """
+
+    merged_at_once = 10
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], schema: T.StructType,
+                 compact: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder, keys, schema)
+        self.compact = compact
+
+    def _latest(self, runs: list[tuple[int, int]]) -> DataFrame:
+        last = F.lit(runs[-1][1] if runs else None).cast("long")
+        return self.compact(self._read(runs).select(*self.columns)).withColumn(SEQUENCE, last)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def read_changed(self, since: int) -> DataFrame:
+        """The rows in force of all keys that have rows of change ``since`` or later."""
+        runs = self.runs()
+        rows = self._read(runs).select(*self.columns)
+        late = [run for run in runs if run[1] >= since]
+        if late != runs:
+            touched = self._read(late).select(*self.keys).distinct()
+            rows = rows.join(touched, same_key(rows, touched, self.keys), "left_semi")
+        return self.compact(rows)

@@ -4,7 +4,7 @@ that arrive in any order.
 Both streams are merged by game.  Box-score rows wait in the state until their game
 is known.  A game's contribution to its players' seasons is then kept, and when the
 game changes, or more of its rows arrive, the old contribution is taken out of the
-totals and the new one added.  So each batch costs as much as the games it touches.
+totals and the new one added.  So each run costs as much as the games it touches.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def as_events(rows: DataFrame, column: str) -> DataFrame:
 def waiting_rows(events: DataFrame) -> DataFrame:
     """The distinct box-score rows and the current row of every game."""
     games = events.where("game is not null").select("game.*")
-    return (events.where("details is not null").dropDuplicates()
+    return (events.where("details is not null").repartition("game_id").dropDuplicates()
             .unionByName(as_events(latest_per_key(games, ["game_id"], current_order()), "game")))
 
 
@@ -51,23 +51,38 @@ def game_credits(events: DataFrame) -> DataFrame:
 
 
 class SeasonTotals(Restater):
-    """Merges a batch by game, then corrects the totals of the players' seasons it touches."""
+    """Merges batches by game, then corrects the totals of the players' seasons they touch."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, ["game_id"], waiting_rows, game_credits, EVENTS, CREDITS)
-        self.totals = KeyedTable(spark, f"{root}/totals", SEASON, TOTALS)
-
-    def merge(self, rows: DataFrame, number: int) -> None:
-        super().merge(rows, number)
-        new, earlier = self.output.change(number), self.output.read(before=number)
-        touched = rows.select("game_id").distinct()
-        old = earlier.join(touched, "game_id", "left_semi")
+        self.seasons = KeyedTable(spark, f"{root}/totals", SEASON, TOTALS)
+
+    @property
+    def totals(self) -> KeyedTable:
+        """The stored totals, after all games touched since they were last read are counted."""
+        self.count()  # what a stopped run left
+        self.output
+        self.count()
+        return self.seasons
+
+    def count(self) -> None:
+        """Correct the totals by the last change of the games' credits, unless they have it."""
+        number = self.results.next_number() - 1
+        if number < self.seasons.next_number():
+            return
         sums = ["games", "scored", "pts"]
-        change = (new.unionByName(old.select("game_id", *SEASON, *[(-F.col(c)).alias(c) for c in sums]))
-                  .groupBy(*SEASON).agg(*[F.sum(c).alias(c) for c in sums]))
-        before = self.totals.read(before=number)
-        known = before.join(change, same_key(before, change, SEASON), "left_semi")
-        self.totals.write(change.unionByName(known).groupBy(*SEASON).agg(*[F.sum(c).alias(c) for c in sums]), number)
+        new = self.results.change(number).select("game_id", *SEASON, *sums)
+        change = new
+        if self.results.runs(before=number):
+            old = self.results.read(before=number).join(new.select("game_id").distinct(), "game_id", "left_semi")
+            change = new.unionByName(old.select("game_id", *SEASON, *[(-F.col(c)).alias(c) for c in sums]))
+        total = [F.sum(c).alias(c) for c in sums]
+        change = change.groupBy(*SEASON).agg(*total)
+        if self.seasons.runs(before=number):
+            before = self.seasons.read(before=number)
+            known = before.join(change, same_key(before, change, SEASON), "left_semi")
+            change = change.unionByName(known).groupBy(*SEASON).agg(*total)
+        self.seasons.write(change, number)
 
 
 def season_points_stream(spark: SparkSession, details: str, games: str, work: str,

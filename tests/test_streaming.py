@@ -180,3 +180,29 @@ def test_weekly_wins_drop_rows_after_the_week_closed(spark, scratch):
     assert rows[(monday, 1)] == (1, 1) and rows[(monday, 2)] == (1, 0)
     assert rows[(day(7), 2)] == (1, 1)
     assert all(ws.weekday() == 0 for ws, _ in rows)
+
+
+def test_batches_are_added_without_moving_the_state(spark, scratch):
+    merge = Restater(spark, scratch, ["game_id", "team_id"], DataFrame.dropDuplicates, jobs.team_points, GAME_DETAILS,
+                     jobs.TEAM_POINTS)
+    boxes = [(game, 10, player, "P", 2) for game in range(300) for player in range(10)]
+    sizes = []
+    for number in range(6):  # every batch has rows of every game
+        merge(details_df(spark, [*boxes[number::6], boxes[0]]).coalesce(1), number)
+        sizes.append(stored_bytes(spark, f"{scratch}/state/run={number}-{number}"))
+    assert max(sizes) < 1.5 * min(sizes)
+    assert {(r.players, r.rows, r.pts) for r in merge.output.read().collect()} == {(10, 10, 20)}
+    merge(details_df(spark, [(7, 10, 99, "late", 5), boxes[0]]), 6)
+    assert merge.output.change(6).count() == 2  # only the games that it touched
+    assert merge.output.read().where("players = 11 and pts = 25").count() == 1
+
+
+def test_many_batches_are_compacted(spark, scratch):
+    merge = Restater(spark, scratch, ["game_id", "team_id"], DataFrame.dropDuplicates, jobs.team_points, GAME_DETAILS,
+                     jobs.TEAM_POINTS)
+    for number in range(13):
+        merge(details_df(spark, [(1, 10, 100, "P", 10), (number, 20, 200, "R", None)]).coalesce(1), number)
+        if number % 5 == 0:
+            assert merge.output.read().count() == number + 2
+    assert len(merge.state.runs()) < 10 and merge.state.read().count() == 14
+    assert {(r.rows, r.pts) for r in merge.output.read().where("team_id = 10").collect()} == {(1, 10)}
