@@ -12,7 +12,7 @@ import pytest
 
 from builders import details_df, games_df
 from strata.plans import games
-from strata.streaming.season_points import season_points_stream
+from strata.streaming.season_points import SeasonTotals, as_events, season_points_stream
 
 DAY, T0 = dt.date(2010, 1, 1), dt.datetime(2010, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -56,3 +56,14 @@ def test_a_moved_game_takes_its_points_along(spark, scratch):
     late = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
     deliver(games_df(spark, [(1, DAY, 2009, 10, 20, 1, 100, 90, late)]), f"{scratch}/games")
     assert run() == [(5, 2009, 2, 8)]
+
+
+def test_totals_are_corrected_once_after_a_stop(spark, scratch):
+    merge = SeasonTotals(spark, scratch)
+    merge(as_events(games_df(spark, [(1, DAY, 2008, 10, 20, 1), (2, DAY, 2008, 10, 20, 1)]), "game"), 0)
+    merge(as_events(details_df(spark, [(1, 10, 5, "P", 8), (2, 10, 5, "P", 3)]), "details"), 1)
+    merge.output  # the games' credits are stored, but not yet counted
+    merge = SeasonTotals(spark, scratch)
+    merge(as_events(details_df(spark, [(1, 10, 5, "P", 8), (1, 10, 6, "Q", 4)]), "details"), 2)
+    assert sorted(map(tuple, merge.totals.read().collect())) == [(5, 2008, 2, 2, 11), (6, 2008, 1, 1, 4)]
+    assert merge.output.change(2).select("game_id").distinct().count() == 1  # the other game isn't restated
