@@ -206,3 +206,13 @@ def test_many_batches_are_compacted(spark, scratch):
             assert merge.output.read().count() == number + 2
     assert len(merge.state.runs()) < 10 and merge.state.read().count() == 14
     assert {(r.rows, r.pts) for r in merge.output.read().where("team_id = 10").collect()} == {(1, 10)}
+
+
+def test_credits_are_merged_into_few_rows_written(spark, scratch):
+    b1, b2, b3 = credit_batches(spark)
+    src, work = f"{scratch}/src", f"{scratch}/work"
+    for batch in (b1, b2, b3):
+        deliver(batch, src)
+    out = jobs.credit_upsert_stream(spark, src, work, files_per_batch=1)
+    table = KeyedTable(spark, f"{work}/output", ["actorid", "filmid"], b1.schema)
+    assert len(table.runs()) == 1 and table.read().count() == out.count() == 3  # three batches, written once
