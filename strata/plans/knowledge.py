@@ -84,6 +84,8 @@ BELIEVED = T.StructType([*[ACTORS_HISTORY[c] for c in ("actorid", "quality_class
                          T.StructField("known_from", T.DateType()), T.StructField("known_to", T.DateType())])
 VERSION = ["actorid", "quality_class", "is_active", "start_year", "end_year"]
 AS_KNOWN = ScdSpec(keys=("actorid", "day", "last_year"), label=None)
+#: Actor-years of one task, each of which is repeated for every later day that its actor's history changed.
+YEARS_PER_TASK = 50_000
 
 
 def new_year(year: Column) -> Column:
@@ -115,7 +117,10 @@ def bitemporal_history(facts: DataFrame, start: int = FIRST_YEAR, end: int = LAS
     days = store.materialize(days.select("actorid", "day", F.row_number().over(actor).alias("place"),
                                          F.lead("day").over(actor).alias("following"),
                                          F.least(F.year("day") - 1, F.lit(end)).alias("last_year")))
-    held = (days.select("actorid", "day", "last_year").join(stretches.withColumnRenamed("day", "since"), "actorid")
+    # Spark sizes tasks by what they read, but this join makes many times that, so they are sized here
+    by_actor = 1 + stretches.count() // YEARS_PER_TASK, "actorid"
+    held = (days.select("actorid", "day", "last_year").repartition(*by_actor)
+            .join(stretches.withColumnRenamed("day", "since").repartition(*by_actor), "actorid")
             .where((F.col("since") <= F.col("day")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))))
     at = Window.partitionBy("actorid", "day", "last_year").orderBy("year")
     band = F.last(FILM_CREDITS.band(F.col("mean")), ignorenulls=True).over(at)

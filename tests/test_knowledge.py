@@ -63,3 +63,12 @@ def test_the_history_of_any_day_equals_a_backfill_from_what_was_known(spark, see
     key = [c for c in knowledge.VERSION]
     again = history.select(*key, F.date_add("known_to", 1).alias("known_from"))
     assert history.select(*key, "known_from").intersect(again).count() == 0
+
+
+def test_tasks_of_the_history_are_sized_by_actor_years(spark, monkeypatch):
+    facts = credits_df(spark, [(f"a{i % 40}", 1990 + i % 7, 5.0 + i % 4) for i in range(400)])
+    expected = rows_of(knowledge.bitemporal_history(facts))
+    monkeypatch.setattr(knowledge, "YEARS_PER_TASK", 9)
+    history = knowledge.bitemporal_history(facts)
+    assert rows_of(history) == expected
+    assert "REPARTITION_BY_NUM" in history._jdf.queryExecution().executedPlan().toString()
