@@ -22,7 +22,14 @@ from strata.sources.schemas import ACTORS, ACTORS_HISTORY, GAMES
 
 # ------------------------------------------------------------ late credits
 
-VALUES = ["films", "quality_class", "is_active"]
+VALUES = ["quality_class", "is_active"]
+
+
+def digests(actors: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Actor-years with their values as the struct ``name``.  A count and a digest stand for
+    the films, so that histories can be compared without moving them."""
+    films = F.when(F.col("films").isNotNull(), F.size("films")).alias("films")
+    return actors.select(*keys, F.struct(films, F.md5(F.to_json("films").cast("binary")).alias("digest"), *VALUES).alias(name))
 
 
 def repair_late_credits(spark: SparkSession, facts: DataFrame, cutoff: dt.datetime, actors: str,
@@ -46,15 +53,16 @@ def repair_late_credits(spark: SparkSession, facts: DataFrame, cutoff: dt.dateti
     years = range(last + 1 if first is None else first, last + 1)
     stored = store.read_periods(spark, actors, "current_year", ACTORS, years)
     keys = ["actorid", "current_year"]
-    before = stored.join(touched, "actorid", "left_semi").select(*keys, F.struct(*VALUES).alias("before"))
-    both = after.select(*keys, F.struct(*VALUES).alias("after")).join(before, keys, "left")
-    changed = F.col("before").isNull() | differs([F.col(f"after.{c}") for c in VALUES], [F.col(f"before.{c}") for c in VALUES])
-    count = lambda side: F.when(F.col(f"{side}.films").isNotNull(), F.size(f"{side}.films"))
+    before = digests(stored, keys, "before").join(touched, "actorid", "left_semi")
+    both = digests(after, keys, "after").join(before, keys, "left")
+    values = ["films", "digest", *VALUES]
+    changed = F.col("before").isNull() | differs([F.col(f"after.{c}") for c in values], [F.col(f"before.{c}") for c in values])
     report = store.materialize(both.where(changed).select(
-        *keys, count("before").alias("films_before"), count("after").alias("films_after"),
-        *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in VALUES[1:] for side in ("before", "after")]))
+        *keys, *[F.col(f"{side}.films").alias(f"films_{side}") for side in ("before", "after")],
+        *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in VALUES for side in ("before", "after")]))
     if first is not None:
-        kept = stored.join(after, keys, "left_anti")
+        replaced = (stored["actorid"] == touched["actorid"]) & (stored["current_year"] >= touched["first_year"])
+        kept = stored.join(touched, replaced, "left_anti")  # few short rows, so the stored ones needn't move
         store.write_periods(kept.unionByName(after), actors, "current_year", years)
         others = store.read_period(spark, history, "current_year", last, ACTORS_HISTORY).join(touched, "actorid", "left_anti")
         store.write_periods(others.unionByName(films.history_as_of(known, last)), history, "current_year", [last])

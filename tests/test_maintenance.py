@@ -114,3 +114,15 @@ def test_tables_are_published_together_or_not_at_all(spark, scratch):
     assert release.read_release(spark, scratch, "a").count() == 4 and release.read_release(spark, scratch, "b").count() == 2
     release.publish(spark, scratch, tables(range(5), [1]))
     assert release.read_release(spark, scratch, "a").count() == 5 and release.read_release(spark, scratch, "b").count() == 1
+
+
+def test_histories_are_compared_by_count_and_digest(spark):
+    facts = [("a", 2001, 7.5), ("a", 2003, 5.0), ("b", 2002, 9.0)]
+    actors = films.snapshots(credits_df(spark, facts), 2001, 2003)
+    other = films.snapshots(credits_df(spark, [facts[0], ("a", 2003, 5.5), facts[2]]), 2001, 2003)
+    keys = ["actorid", "current_year"]
+    short = maintenance.digests(actors, keys, "now")
+    assert short.schema["now"].dataType.fieldNames() == ["films", "digest", "quality_class", "is_active"]
+    assert short.schema["now"].dataType["films"].dataType.simpleString() == "int"
+    changed = short.join(maintenance.digests(other, keys, "then"), keys).where("now.digest != then.digest")
+    assert [tuple(r) for r in changed.select(*keys, "now.films").collect()] == [("a", 2003, 2)]
