@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from builders import details_df, games_df
+from strata.plans import ratings
 from strata.plans.ratings import appearances, impact_ratings
 
 DAY = dt.date(2010, 1, 1)
@@ -48,3 +49,21 @@ def test_ratings_solve_each_season(spark, penalty):
 
 def test_no_games_have_no_ratings(spark):
     assert impact_ratings(details_df(spark, []), games_df(spark, [])).count() == 0
+
+
+def test_split_seasons_have_the_same_ratings(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "PART_ROWS", 50)
+    test_ratings_solve_each_season(spark, 100.0)
+
+
+def test_more_seasons_need_no_more_steps(spark, monkeypatch):
+    """One player alone takes one step, so five seasons of one player each take one step too."""
+    monkeypatch.setattr(ratings, "MOST_STEPS", 2)  # the second one only finds that all is solved
+    rows = [(10 * s + g, DAY, 2000 + s, 1 + (g == 0), 2 - (g == 0), 1, 90 + 7 * g * s, 95, None)
+            for s in range(1, 6) for g in range(s + 2)]
+    details, games = details_df(spark, [(r[0], 1, r[2], "P", 5) for r in rows]), games_df(spark, rows)
+    found = impact_ratings(details, games, 3.0).collect()
+    entries = appearances(details, games).collect()
+    assert len(found) == 5
+    for r in found:
+        assert abs(r.rating - solve([e for e in entries if e.season == r.season], 3.0)[r.player_id]) < 0.01
